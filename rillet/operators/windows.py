@@ -95,7 +95,11 @@ def window_agg(
     partials = [
         _PARTIAL[kind][0](F.col(col)).alias(name) for name, (kind, col) in measures.items()
     ]
-    panes = df.where(F.col(ts).isNotNull()).groupBy(*group).agg(*partials)
+    rows = df.where(F.col(ts).isNotNull())
+    if skip:
+        # A row closed out of all its windows counts nowhere.
+        rows = rows.where(F.col(skip) < F.lit(k))
+    panes = rows.groupBy(*group).agg(*partials)
     if k == 1 and not skip:
         windows = panes.withColumnRenamed("_pane", "_w")
     else:
