@@ -8,7 +8,7 @@ comma, strings double-quoted.  Parsing stays in JVM regular expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.text import strip_bom, strip_cr
@@ -65,6 +65,34 @@ def parse_reading_text(line: Column | str) -> Column:
     )
 
 
+def with_reading_fields(df: DataFrame, line: str, out: str = "_p") -> DataFrame:
+    """Add struct ``out`` as :func:`parse_reading_text` of the cleaned ``line``.
+
+    The cleaned line and its field array are computed once, in their own
+    projections, so each regular expression runs once per row and the
+    generated code stays small.
+    """
+    staged = df.withColumn("_line", clean_line(line)).withColumn(
+        "_fields", split_fields("_line")
+    ).withColumn(
+        "_texts", F.transform(F.slice("_fields", 1, 4), field_text)
+    )
+    texts = F.col("_texts")
+    value_text = F.get(texts, 3)
+    return staged.withColumn(
+        out,
+        F.struct(
+            F.size("_fields").alias("n_fields"),
+            F.get(texts, 0).alias("time"),
+            F.get(texts, 1).alias("info"),
+            F.get(texts, 2).alias("ID"),
+            value_text.alias("value_text"),
+            value_text.try_cast("double").alias("value"),
+            (F.col("_line") == F.lit("")).alias("empty"),
+        ),
+    ).drop("_line", "_fields", "_texts")
+
+
 def is_header(parsed: Column) -> Column:
     """True for a header line naming the four reading fields."""
     return (

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
-from rillet.functions.records import clean_line, is_header, parse_reading_text
+from rillet.functions.records import is_header, with_reading_fields
 from rillet.functions.time import event_time
 
 READINGS_SCHEMA = "seq bigint, time string, info string, ID string, value double, ts timestamp"
@@ -81,7 +82,11 @@ def readings_from_events(events: DataFrame) -> DataFrame:
     the event time read as UTC.  Rows without user, time or a usable value are
     left out.
     """
-    ts = F.to_utc_timestamp(F.col("ts").cast("timestamp"), F.current_timezone())
+    ts = F.col("ts")
+    if isinstance(events.schema["ts"].dataType, TimestampNTZType):
+        # The wall-clock value is read as UTC whatever the session time zone:
+        # its text with a UTC designator is exact (no DST gaps or overlaps).
+        ts = F.concat(ts.cast("string"), F.lit("Z")).cast("timestamp")
     return (
         events.select(
             F.col("event_id").alias("seq"),
@@ -101,14 +106,11 @@ def parse_reading_lines(lines: DataFrame) -> DataFrame:
     ``malformed`` for everything else.  Parsed fields and ``ts`` are filled for
     readings.
     """
-    cleaned = clean_line("line")
-    parsed = parse_reading_text(cleaned)
     return (
-        lines.withColumn("_clean", cleaned)
-        .withColumn("_p", parsed)
+        with_reading_fields(lines, "line")
         .withColumn(
             "status",
-            F.when(F.col("_clean") == "", F.lit("empty"))
+            F.when(F.col("_p.empty"), F.lit("empty"))
             .when(is_header(F.col("_p")), F.lit("header"))
             .when(
                 (F.col("_p.n_fields") == 4) & F.col("_p.value").isNotNull(),

@@ -140,3 +140,19 @@ def test_utf8_decode(spark):
     expected = [b.decode("utf-8", "replace") if b is not None else None for b in raw]
     assert got == expected
     assert got[0] == "a�b"
+
+
+def test_events_time_read_as_utc(spark):
+    from rillet.sources.readings import readings_from_events
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["UTC", "America/Los_Angeles", "Asia/Shanghai"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            ev = spark.sql(
+                "SELECT 1L AS event_id, TIMESTAMP_NTZ'2024-11-03 01:30:00' AS ts, 5L AS user_id, 1.0D AS value"
+            )
+            us = readings_from_events(ev).select(F.unix_micros("ts")).first()[0]
+            assert us == 1730597400000000, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
