@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from rillet.functions.records import alert_message
 from rillet.functions.time import interval_micros
 from rillet.operators.ordered import BUCKET, last_marked, neighbours, previous_value
+from rillet.session import stage
 
 
 def value_change(
@@ -65,13 +66,15 @@ def rise_alert(
     duration: str = "5 seconds",
     initial: float | None = 0.0,
     bucket: str = BUCKET,
+    staged: bool = True,
 ) -> DataFrame:
     """Fired alerts ``key, armed_at, fired_at, message`` of valid readings.
 
     ``readings`` holds ``key``, the ``order`` columns (time first) and
     ``value``; ``order`` must be total within a key.  ``initial`` is the value
     before a key's first reading; ``None`` makes the first reading only set
-    the previous value.
+    the previous value.  ``staged`` writes the two intermediate row sets to
+    the shared checkpoint folder (see :func:`rillet.session.stage`).
     """
     order = list(order)
     ts = order[0]
@@ -85,10 +88,14 @@ def rise_alert(
         .withColumn("_t", F.unix_micros(F.col(ts)))
         .select(key, *[c for c in order if c != key], "_b", "_rise", "_t")
     )
+    # Each scan below reads its input twice (rows and bucket summary), so the
+    # inputs are written once instead of being recomputed by both branches.
+    moves = stage(moves, "rise-moves") if staged else moves
     linked = neighbours(moves, key, order, ["_rise", "_t"])
     prev, nxt = F.col("_prev"), F.col("_next")
     anchor = prev.isNull() | ~prev["_rise"] | (prev["_t"] <= F.col("_t") - F.lit(d_us))
     rises = linked.where(F.col("_rise")).withColumn("_anchor", anchor)
+    rises = stage(rises, "rise-rises") if staged else rises
     rises = last_marked(rises, key, order, "_anchor", "_seg")
     # The event after a segment's last rise: a fall there may cancel.
     segments = rises.groupBy(key, "_seg").agg(
