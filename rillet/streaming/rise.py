@@ -1,0 +1,139 @@
+"""The sustained-rise alert as a stateful streaming operator.
+
+Rows of a sensor can arrive out of event-time order, within the watermark
+delay, and spread over micro-batches.  The processor keeps, per sensor:
+
+* ``buffer`` -- readings not yet applied (list state),
+* ``prev``   -- the last applied value,
+* ``pending``-- the armed time of the pending deadline, if any.
+
+Once the watermark passes a reading's time, no earlier reading can still
+arrive (it would be dropped as late), so buffered readings at or below the
+watermark are applied in ``(ts, seq)`` order, firing any deadline that falls
+at or before each reading first.  A deadline at or below the watermark after
+that fires too.  One event-time timer at the earliest outstanding reading or
+deadline lets a sensor that goes quiet drain as the watermark moves on.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+from rillet.functions.records import ALERT_SUFFIX
+from rillet.functions.time import interval_micros
+
+ALERT_SCHEMA = "info string, armed_at timestamp, fired_at timestamp, message string"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class RiseAlertProcessor(StatefulProcessor):
+    """Per-sensor rise alert over readings ``info, t_us, seq, value``."""
+
+    def __init__(self, duration_us: int, initial: float | None = 0.0):
+        self.duration_us = duration_us
+        self.initial = initial
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("buffer", "t_us long, seq long, value double")
+        self.prev = handle.getValueState("prev", "v double")
+        self.pending = handle.getValueState("pending", "a long")
+
+    def _alerts(self, key: str, armed: list[int]) -> Iterator[pd.DataFrame]:
+        if armed:
+            yield pd.DataFrame({
+                "info": [key] * len(armed),
+                "armed_at": pd.to_datetime(armed, unit="us", utc=True),
+                "fired_at": pd.to_datetime([a + self.duration_us for a in armed], unit="us", utc=True),
+                "message": [key + ALERT_SUFFIX] * len(armed),
+            })
+
+    def _drain(self, key: str, watermark_ms: int) -> list[int]:
+        wm_us = watermark_ms * 1000
+        rows = sorted(self.buffer.get()) if self.buffer.exists() else []
+        ready = [r for r in rows if r[0] <= wm_us]
+        waiting = [r for r in rows if r[0] > wm_us]
+        prev = self.prev.get()[0] if self.prev.exists() else self.initial
+        pending = self.pending.get()[0] if self.pending.exists() else None
+        fired = []
+        for t_us, _seq, value in ready:
+            if pending is not None and pending + self.duration_us <= t_us:
+                fired.append(pending)
+                pending = None
+            if prev is not None:
+                if value > prev and pending is None:
+                    pending = t_us
+                elif value < prev:
+                    pending = None
+            prev = value
+        if pending is not None and pending + self.duration_us <= wm_us:
+            fired.append(pending)
+            pending = None
+        if prev is not None:
+            self.prev.update((float(prev),))
+        if pending is None:
+            self.pending.clear()
+        else:
+            self.pending.update((int(pending),))
+        self.buffer.clear()
+        if waiting:
+            self.buffer.put(waiting)
+        self._reset_timer(waiting, pending)
+        return fired
+
+    def _reset_timer(self, waiting, pending) -> None:
+        for timer in self.handle.listTimers():
+            self.handle.deleteTimer(timer)
+        due = [r[0] for r in waiting[:1]]
+        if pending is not None:
+            due.append(pending + self.duration_us)
+        if due:
+            self.handle.registerTimer(-(-min(due) // 1000))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        wm_ms = timerValues.getCurrentWatermarkInMs()
+        fresh = []
+        for batch in rows:
+            for t_us, seq, value in zip(batch["t_us"], batch["seq"], batch["value"]):
+                if t_us > wm_ms * 1000:
+                    fresh.append((int(t_us), int(seq), float(value)))
+        if fresh:
+            self.buffer.appendList(fresh)
+        yield from self._alerts(key[0], self._drain(key[0], wm_ms))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._alerts(key[0], self._drain(key[0], timerValues.getCurrentWatermarkInMs()))
+
+    def close(self) -> None:
+        pass
+
+
+def live_rise_alert(
+    readings: DataFrame,
+    delay: str = "8 seconds",
+    duration: str = "5 seconds",
+    initial: float | None = 0.0,
+) -> DataFrame:
+    """Alerts ``info, armed_at, fired_at, message`` of a stream of valid readings
+    ``info, ts, seq, value`` under a watermark ``delay``; use append mode.
+
+    The state store must be RocksDB (set here if the session uses another).
+    """
+    spark = readings.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    rows = readings.withWatermark("ts", delay).select(
+        "info", "ts", F.unix_micros("ts").alias("t_us"), F.col("seq").cast("long").alias("seq"),
+        F.col("value").cast("double").alias("value"),
+    )
+    return rows.groupBy("info").transformWithStateInPandas(
+        statefulProcessor=RiseAlertProcessor(interval_micros(duration), initial),
+        outputStructType=ALERT_SCHEMA,
+        outputMode="Append",
+        timeMode="EventTime",
+    )

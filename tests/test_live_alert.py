@@ -1,0 +1,70 @@
+"""The stateful streaming rise alert equals the batch alert when readings
+arrive out of order (within the watermark delay) across micro-batches."""
+
+from __future__ import annotations
+
+import datetime as dt
+import random
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from rillet.operators import trends
+from rillet.streaming.rise import live_rise_alert
+
+BASE_US = 1_770_000_000 * 1_000_000  # well past the epoch, where watermarks start
+
+
+def _write(folder, name, rows):
+    table = pa.table({
+        "info": [r[0] for r in rows],
+        "ts": pa.array([r[1] for r in rows], pa.timestamp("us", tz="UTC")),
+        "seq": pa.array([r[2] for r in rows], pa.int64()),
+        "value": [float(r[3]) for r in rows],
+    })
+    pq.write_table(table, str(folder / f"{name}.parquet"))
+
+
+def test_live_alert_equals_batch(spark, tmp_path):
+    rnd = random.Random(2)
+    rows, seq = [], 0
+    for key in ["a", "b", "汇流"]:
+        t, v = BASE_US, 0.0
+        for _ in range(60):
+            t += rnd.choice([0, 1, 2, 2, 3, 6]) * 1_000_000
+            v += rnd.choice([-1, 0, 1, 1])
+            rows.append((key, t, seq, v))
+            seq += 1
+    # Deliver in small batches, shuffled within a 4 s arrival jitter (the
+    # watermark delay is 8 s, so nothing is late).
+    arrival = sorted(rows, key=lambda r: r[1] + rnd.randint(0, 4_000_000))
+    src = tmp_path / "src"
+    src.mkdir()
+    stream = (
+        spark.readStream.schema("info string, ts timestamp, seq bigint, value double")
+        .option("maxFilesPerTrigger", 1).parquet(str(src))
+    )
+    query = (
+        live_rise_alert(stream, delay="8 seconds").writeStream.outputMode("append")
+        .format("memory").queryName("live_alerts")
+        .option("checkpointLocation", str(tmp_path / "ckpt")).start()
+    )
+    try:
+        for i in range(0, len(arrival), 30):
+            _write(src, f"b{i:04d}", arrival[i:i + 30])
+            query.processAllAvailable()
+        # A far-future reading on another sensor moves the watermark past
+        # everything, so pending deadlines fire.
+        _write(src, "z-sentinel", [("~sentinel", BASE_US + 10**12, 10**9, 0.0)])
+        query.processAllAvailable()
+        _write(src, "z-sentinel2", [("~sentinel", BASE_US + 2 * 10**12, 10**9 + 1, 0.0)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {(r["info"], r["armed_at"]) for r in
+           spark.sql("SELECT * FROM live_alerts WHERE info <> '~sentinel'").collect()}
+    batch_rows = [(k, dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=t), s, v) for k, t, s, v in rows]
+    batch = spark.createDataFrame(batch_rows, "info string, ts timestamp, seq bigint, value double")
+    expected = {(r["info"], r["armed_at"]) for r in trends.rise_alert(batch, staged=False).collect()}
+    assert got == expected
+    assert len(expected) > 5
