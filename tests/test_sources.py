@@ -49,7 +49,7 @@ def test_readings_csv_matches_model(spark, small):
     expected = {}
     for key, line in rows.items():
         line = line[:-1] if line.endswith("\r") else line
-        line = line[1:] if line.startswith("\ufeff") else line
+        line = line[1:] if line.startswith("\\ufeff") else line
         if line == "":
             continue
         f = _fields(line)
@@ -193,3 +193,71 @@ def test_approximate_text_jobs(spark, small):
         assert counts[w] - 0.0001 * n <= est <= counts[w]
     nd = text_jobs.distinct_words_approx(spark, small).first()["n_distinct"]
     assert abs(nd - len(counts)) <= 0.05 * len(counts)
+
+
+def _file_readings_model(small):
+    """Valid readings of the uploaded files: (info, ts_us, file, line_no, value)."""
+    import datetime as dt
+
+    rows = {(r["file"], r["line_no"]): r["line"] for r in _table(small, "reading_lines")}
+    out = []
+    for (file, line_no), line in rows.items():
+        line = line[:-1] if line.endswith("\r") else line
+        line = line[1:] if line.startswith("\\ufeff") else line
+        f = _fields(line) if line else []
+        if len(f) != 4 or f == ["time", "info", "ID", "value"] or _double(f[3]) is None:
+            continue
+        value = _double(f[3])
+        if math.isnan(value):
+            continue
+        if re.fullmatch(r"-?[0-9]+", f[0]):
+            ts = int(f[0]) * 1000
+        elif re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", f[0]):
+            y, m, d = map(int, f[0].split("-"))
+            try:
+                ts = int((dt.datetime(y, m, d) - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+            except ValueError:
+                continue
+        else:
+            continue
+        out.append((f[1], ts, file, line_no, value))
+    return out
+
+
+def test_csv_sliding_min_and_alert_match_model(spark, small):
+    import datetime as dt
+
+    readings = _file_readings_model(small)
+    mins = {}
+    for info, ts, _f, _l, v in readings:
+        p = ts // 5_000_000
+        for w in (p - 2, p - 1, p):
+            mins[(info, w)] = min(v, mins.get((info, w), v))
+    epoch = dt.datetime(1970, 1, 1)
+    got = {
+        (r["info"], int((r["window_start"] - epoch).total_seconds() * 1e6) // 5_000_000): r["min_value"]
+        for r in file_jobs.csv_sliding_min(spark, small).collect()
+    }
+    assert got == mins
+    by_key = {}
+    for info, ts, f, l, v in readings:
+        by_key.setdefault(info, []).append((ts, f, l, v))
+    alerts = set()
+    for info, rs in by_key.items():
+        prev, pending = 0.0, None
+        for ts, _f, _l, v in sorted(rs):
+            if pending is not None and pending + 5_000_000 <= ts:
+                alerts.add((info, pending))
+                pending = None
+            if v > prev and pending is None:
+                pending = ts
+            elif v < prev:
+                pending = None
+            prev = v
+        if pending is not None:
+            alerts.add((info, pending))
+    got_alerts = {
+        (r["info"], int((r["armed_at"] - epoch).total_seconds() * 1e6))
+        for r in file_jobs.csv_rise_alert(spark, small).collect()
+    }
+    assert got_alerts == alerts
