@@ -21,18 +21,16 @@ def shared_dir(spark: SparkSession) -> str:
     executors share the driver's disk; a cluster session without one is an
     error, as a machine-local folder would not be seen by its executors.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by all executors"
             )
-        base = tempfile.mkdtemp(prefix="rillet-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rillet-"))
+        base = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
