@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import chat, language, packing, pages, personal, reputation, set_join, vectors
+from rillet.llm import chat, language, leaks, packing, pages, personal, reputation, set_join, vectors
 from rillet.sources.tables import read_table
 
 #: Decisions on urls that hold whatever a host's reputation is.
@@ -97,3 +97,8 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return language.identify(documents.select("doc_id", "text"), profiles).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score"
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Benchmark items that documents hold, with place and similarity."""
+    return leaks.find_leaks(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))

@@ -126,3 +126,14 @@ def identify(df: DataFrame, profiles: Profiles, text: str = "text") -> DataFrame
             )
 
     return kept.mapInArrow(label, schema)
+
+
+def keep_identified(df: DataFrame, profiles: Profiles, text: str = "text") -> DataFrame:
+    """The rows whose text has a language, with their columns as they are."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [nearest_profile(value, profiles)[0] != UNDETERMINED for value in batch.column(text).to_pylist()]
+            yield batch.filter(pa.array(found, pa.bool_()))
+
+    return df.mapInArrow(keep, df.schema)
