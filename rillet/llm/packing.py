@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +30,21 @@ LEAST_FILL = 0.97
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+#: How byte-level vocabularies write the bytes that Latin-1 has no printed character for.
+_UNPRINTED = dict(zip([*range(0x80, 0xA1), 0xAD], range(256 + 34, 256 + 68), strict=True))
+
+
 class WordCache:
     """Token ids of texts, from the ids of their words.
 
-    For tokenizers that never join characters across ASCII white space, and
-    drop that white space.  Each new word is tokenized once; after
-    ``most_words`` the cache starts anew, which bounds its memory.
+    For byte-level tokenizers that ignore case and drop white space, so that no
+    token reaches across it.  Each new word is tokenized once, and words of lower
+    case letters skip the tokenizer's normalization, which changes nothing in
+    them.  After ``most_words`` the cache starts anew, which bounds its memory.
     """
 
-    def __init__(self, tokenizer: Tokenizer, most_words: int = 600_000):
-        self.tokenizer, self.most_words = tokenizer, most_words
+    def __init__(self, tokenizer: Tokenizer, most_words: int = 1_000_000):
+        self.tokenizer, self.model, self.most_words = tokenizer, tokenizer.model, most_words
         self._clear()
 
     def _clear(self) -> None:
@@ -46,23 +52,38 @@ class WordCache:
         self.ends = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _tokenize(self, word: bytes) -> list[int]:
+        text = word.decode()
+        # a capital sigma or dotted I becomes something else within a word than alone
+        if text.isalpha() and "Σ" not in text and "İ" not in text and is_normalized("NFC", text):
+            plain = text.lower()
+            if not word.isascii():
+                plain = plain.encode().decode("latin-1").translate(_UNPRINTED)
+            return [token.id for token in self.model.tokenize(plain)]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _learn(self, words: list[bytes]) -> None:
-        """Tokenize new words as one text and cut its ids at the words' starts."""
-        ends, ids = [self.ends], [self.ids]
-        for at in range(0, len(words), 5000):
-            part = [word.decode() for word in words[at : at + 5000]]
-            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            sizes = np.fromiter(map(len, part), np.int64, len(part)) + 1
-            starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
-            word = np.searchsorted(np.cumsum(sizes), starts, side="right")
-            ends.append(np.cumsum(np.bincount(word, minlength=len(part))) + ends[-1][-1])
-            ids.append(np.array(found.ids, np.uint32))
+        found = [self._tokenize(word) for word in words]
         self.places.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words)), strict=True))
-        self.ends, self.ids = np.concatenate(ends), np.concatenate(ids)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.ends = np.concatenate((self.ends, np.cumsum(sizes) + self.ends[-1]))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())))
+
+    @staticmethod
+    def _split(text: str) -> list[bytes]:
+        data = text.encode("utf-8", "replace")
+        if b"<|" in data or len(data) < 3:
+            # in special tokens such as <|endoftext|> case matters
+            return data.split()
+        letters = np.frombuffer(data.lower(), np.uint8)
+        # a comma or full stop between a letter and a space is a token of its own
+        mark = letters[1:-1]
+        apart = ((mark == 44) | (mark == 46)) & (letters[2:] == 32) & (letters[:-2] >= 97) & (letters[:-2] <= 122)
+        return np.insert(letters, np.flatnonzero(apart) + 1, 32).tobytes().split()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [text.encode("utf-8", "replace").split() for text in texts]
+        split = [self._split(text) for text in texts]
         if len(self.places) > self.most_words:
             self._clear()
         if new := list(set(chain.from_iterable(split)).difference(self.places)):
@@ -87,7 +108,7 @@ def tokenize_documents(df: DataFrame, tokenizer_json: str, end_id: int) -> DataF
     """``doc_id`` and ``ids``: each text's token ids and ``end_id``, little-endian 32-bit integers.
 
     A null text counts as empty.  ``tokenizer_json`` is the content of a
-    tokenizer file whose words never reach across white space.
+    byte-level tokenizer file that ignores case and white space.
     """
     shared = df.sparkSession.sparkContext.broadcast(tokenizer_json)
 
