@@ -15,24 +15,15 @@ BLOCK_ROWS = 1000
 TASK_ROWS = 4000
 
 
-def compare_in_blocks(
-    rows: DataFrame,
-    group: str,
-    member: str,
-    n_rows: int,
-    compare: Callable[[pa.Table, np.ndarray], pa.Table],
-    schema: str,
-    block_rows: int = BLOCK_ROWS,
-    task_rows: int = TASK_ROWS,
+def deal_in_blocks(
+    rows: DataFrame, group: str, member: str, n_rows: int, block_rows: int = BLOCK_ROWS, task_rows: int = TASK_ROWS
 ) -> DataFrame:
-    """Apply ``compare`` so that any two members of a group meet in one call.
+    """Deal the members of groups to tasks (``_task``) so that any two members of a group meet in one.
 
     A group of more than ``block_rows`` is cut into blocks, and each pair of
-    blocks is compared on its own, so that no group has to fit into one task.
-    Groups of one are left out.  ``compare`` gets the members and a boolean
-    array that is false for those of the first block and true for those of the
-    second; in a call for a single block it is all false, and its members are
-    to be compared with each other.  ``n_rows`` is about the number of rows.
+    blocks (``_low``, ``_high``) is dealt on its own, so that no group has to fit
+    into one task.  Groups of one are left out.  ``n_rows`` is about the number
+    of rows.
     """
     sizes = rows.groupBy(group).agg(F.count("*").alias("_size")).where("_size > 1")
     blocks = F.ceil(F.col("_size") / block_rows)
@@ -44,7 +35,26 @@ def compare_in_blocks(
         .drop("_size", "_other")
     )
     tasks = max(1, -(-n_rows // task_rows))
-    dealt = dealt.withColumn("_task", F.pmod(F.xxhash64(group, "_low", "_high"), F.lit(tasks)))
+    return dealt.withColumn("_task", F.pmod(F.xxhash64(group, "_low", "_high"), F.lit(tasks)))
+
+
+def compare_in_blocks(
+    rows: DataFrame,
+    group: str,
+    member: str,
+    n_rows: int,
+    compare: Callable[[pa.Table, np.ndarray], pa.Table],
+    schema: str,
+    block_rows: int = BLOCK_ROWS,
+    task_rows: int = TASK_ROWS,
+) -> DataFrame:
+    """Apply ``compare`` so that any two members of a group meet in one call.
+
+    ``compare`` gets members of one group and a boolean array that is false for
+    those of a first block and true for those of a second; in a call for a single
+    block it is all false, and its members are to be compared with each other.
+    """
+    dealt = deal_in_blocks(rows, group, member, n_rows, block_rows, task_rows)
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by([(name, "ascending") for name in (group, "_low", "_high")])

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import chat, language, leaks, packing, pages, personal, reputation, set_join, vectors
+from rillet.llm import chat, language, leaks, packing, pages, passages, personal, reputation, set_join, vectors
 from rillet.sources.tables import read_table
 
 #: Decisions on urls that hold whatever a host's reputation is.
@@ -102,3 +102,16 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Benchmark items that documents hold, with place and similarity."""
     return leaks.find_leaks(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def unrepeated_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without passages that repeat earlier text."""
+    found = passages.remove_repeated_passages(read_table(spark, tables, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        (F.octet_length("kept") + n_removed).cast("long").alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

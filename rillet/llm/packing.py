@@ -76,9 +76,9 @@ class WordCache:
             # in special tokens such as <|endoftext|> case matters
             return data.split()
         letters = np.frombuffer(data.lower(), np.uint8)
-        # a comma or full stop between a letter and a space is a token of its own
+        # a comma or full stop between a letter and a space or line break is a token of its own
         mark = letters[1:-1]
-        apart = ((mark == 44) | (mark == 46)) & (letters[2:] == 32) & (letters[:-2] >= 97) & (letters[:-2] <= 122)
+        apart = ((mark == 44) | (mark == 46)) & ((letters[2:] == 32) | (letters[2:] == 10)) & (letters[:-2] >= 97) & (letters[:-2] <= 122)
         return np.insert(letters, np.flatnonzero(apart) + 1, 32).tobytes().split()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
