@@ -72,14 +72,17 @@ class WordCache:
     @staticmethod
     def _split(text: str) -> list[bytes]:
         data = text.encode("utf-8", "replace")
-        if b"<|" in data or len(data) < 3:
+        if b"<|" in data or len(data) < 4:
             # in special tokens such as <|endoftext|> case matters
             return data.split()
         letters = np.frombuffer(data.lower(), np.uint8)
         # a comma or full stop between a letter and a space or line break is a token of its own
-        mark = letters[1:-1]
-        apart = ((mark == 44) | (mark == 46)) & ((letters[2:] == 32) | (letters[2:] == 10)) & (letters[:-2] >= 97) & (letters[:-2] <= 122)
-        return np.insert(letters, np.flatnonzero(apart) + 1, 32).tobytes().split()
+        mark, before, after = letters[2:-1], letters[1:-2], letters[3:]
+        latin = (letters[:-3] == 0xC3) & (before != 0x97) & (before != 0xB7)
+        apart = ((mark == 44) | (mark == 46)) & ((after == 32) | (after == 10)) & (
+            (before >= 97) & (before <= 122) | (before >= 128) & latin
+        )
+        return np.insert(letters, np.flatnonzero(apart) + 2, 32).tobytes().split()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
