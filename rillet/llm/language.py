@@ -63,7 +63,8 @@ def learn_profiles(
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # few texts at a time, as their n-grams take many times their room
+        for batch in (whole.slice(at, 200) for whole in batches for at in range(0, len(whole), 200)):
             found = defaultdict(list)
             for name, value in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 found[name].append(text_ngrams(value))
