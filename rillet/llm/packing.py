@@ -43,7 +43,7 @@ class WordCache:
     them.  After ``most_words`` the cache starts anew, which bounds its memory.
     """
 
-    def __init__(self, tokenizer: Tokenizer, most_words: int = 1_000_000):
+    def __init__(self, tokenizer: Tokenizer, most_words: int = 500_000):
         self.tokenizer, self.model, self.most_words = tokenizer, tokenizer.model, most_words
         self._clear()
 
