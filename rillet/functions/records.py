@@ -19,9 +19,9 @@ ALERT_SUFFIX = "温度连续上升！"
 # The field names of a reading, in line order.
 READING_FIELDS = ("time", "info", "ID", "value")
 
-# A comma followed by an even number of double quotes up to the end of the
-# text lies outside any quoted field.
-_OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A comma and the field after it.  Quotes open and close from left to right; one
+# that is never closed reaches to the end.  Nothing is read twice.
+_NEXT_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 
 def _col(c: Column | str) -> Column:
@@ -35,7 +35,7 @@ def clean_line(line: Column | str) -> Column:
 
 def split_fields(line: Column | str) -> Column:
     """Array of the comma-separated fields of a line; quoted commas stay."""
-    return F.split(_col(line), _OUTSIDE_QUOTES_COMMA, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_NEXT_FIELD), F.lit(1))
 
 
 def field_text(field: Column) -> Column:
@@ -65,14 +65,16 @@ def parse_reading_text(line: Column | str) -> Column:
     )
 
 
-def with_reading_fields(df: DataFrame, line: str, out: str = "_p") -> DataFrame:
-    """Add struct ``out`` as :func:`parse_reading_text` of the cleaned ``line``.
+def with_reading_fields(df: DataFrame, line: str, out: str = "_p", from_file: bool = True) -> DataFrame:
+    """Add struct ``out`` as :func:`parse_reading_text` of ``line``.
+
+    Lines from files are cleaned of a byte-order mark and a carriage return first.
 
     The cleaned line and its field array are computed once, in their own
     projections, so each regular expression runs once per row and the
     generated code stays small.
     """
-    staged = df.withColumn("_line", clean_line(line)).withColumn(
+    staged = df.withColumn("_line", clean_line(line) if from_file else _col(line)).withColumn(
         "_fields", split_fields("_line")
     ).withColumn(
         "_texts", F.transform(F.slice("_fields", 1, 4), field_text)

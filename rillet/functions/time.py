@@ -13,13 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional minus sign followed by ASCII digits only.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 # A four-digit year, then a month and a day of one or two digits.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_TEXT = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
-# Instants representable as calendar dates in years 1..9999 (UTC).
-_MIN_MS = -62135596800000
-_MAX_MS = 253402300799999
+# Milliseconds that a timestamp can hold, but for the last year at either end:
+# windows around such an instant must be timestamps as well.
+_MOST_MS = (2**63 - 1) // 1000 - 366 * 86_400_000
 
 UNITS = ("ms", "s", "date")
 
@@ -53,7 +53,7 @@ def epoch_text_to_ts(text: Column | str, unit: str = "ms") -> Column:
     else:
         raise ValueError(f"unit must be 'ms' or 's', got {unit!r}")
     return F.when(
-        t.rlike(INTEGER_TEXT) & ms.between(_MIN_MS, _MAX_MS),
+        t.rlike(INTEGER_TEXT) & ms.between(-_MOST_MS, _MOST_MS),
         F.timestamp_millis(ms),
     )
 

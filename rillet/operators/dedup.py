@@ -20,9 +20,9 @@ def first_deliveries(raw: DataFrame, identity: tuple[str, ...] = IDENTITY) -> Da
     partial on the map side, so repeats collapse before the shuffle; the key
     space is the readings themselves, so no key gathers many rows.
     """
-    first = F.min(F.struct("seq", "arrived", *[F.col(c).alias(f"_{c}") for c in identity]))
-    return raw.groupBy(*identity).agg(first.alias("_f")).select(
-        F.col("_f.seq").alias("seq"),
-        *[F.col(f"_f._{c}").alias(c) for c in identity],
-        F.col("_f.arrived").alias("arrived"),
+    # numbers and timestamps only, so that the aggregation hashes instead of sorting
+    return (
+        raw.groupBy(*identity)
+        .agg(F.min("seq").alias("first_seq"), F.min_by("arrived", "seq").alias("first_arrived"))
+        .select(F.col("first_seq").alias("seq"), *identity, F.col("first_arrived").alias("arrived"))
     )

@@ -56,7 +56,10 @@ def ingest_mixed(feed: DataFrame, payload: str = "payload") -> DataFrame:
     than ``object``.  ``r_value`` accepts a number or a numeric string.
     """
     p = F.col(payload)
-    parsed = F.try_parse_json(p)
+    # the parser stops after the first value; inside a list and an object, text after it is an error
+    whole = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]"))).isNotNull()
+    whole &= F.try_parse_json(F.concat(F.lit('{"v":'), p, F.lit("}"))).isNotNull()
+    parsed = F.when(whole, F.try_parse_json(p))
     with_v = feed.withColumn("element", parsed)
     v = F.col("element")
     is_obj = F.col("kind") == "object"

@@ -138,7 +138,7 @@ def reading_file_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Exact repeats of a ``(file, line_no)`` are one line.  Empty and header
     lines are skipped; malformed lines keep their file and line number.
     """
-    parsed = parse_reading_lines(lines.dropDuplicates(["file", "line_no"]))
+    parsed = parse_reading_lines(lines.select("file", "line_no", "line").distinct())
     good = parsed.where(F.col("status") == "reading").select(
         "file", "line_no", "time", "info", "ID", "value", "ts"
     )

@@ -30,8 +30,12 @@ def read_text_files(spark: SparkSession, path: str, **options: str) -> DataFrame
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file, line_no)``: a file uploaded twice counts once."""
-    return lines.dropDuplicates(["file", "line_no"])
+    """``file, line_no, line`` of each line once: a file uploaded twice counts once.
+
+    Repeats are copies of whole rows, so comparing all columns finds the same ones
+    and lets the aggregation hash instead of sorting.
+    """
+    return lines.select("file", "line_no", "line").distinct()
 
 
 def scan_lines(lines: DataFrame) -> DataFrame:

@@ -21,15 +21,16 @@ from rillet.sinks.keyed_table import KeyedTable
 from rillet.sinks.text import as_lines
 
 
-def run_until_drained(writer: DataStreamWriter, checkpoint: str, timeout: float = 1800) -> None:
+def run_until_drained(writer: DataStreamWriter, checkpoint: str, timeout: float | None = None) -> None:
     """Run a query over everything available now, then stop it.
 
     The checkpoint records offsets and state, so running again later picks up
-    only new input.  Raises if the query fails or does not finish in time.
+    only new input.  Raises if the query fails, or if a ``timeout`` in seconds is
+    given and it does not finish in time.
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        if not query.awaitTermination(timeout):
+        if query.awaitTermination(timeout) is False:
             raise TimeoutError(f"stream did not drain within {timeout} s")
     finally:
         query.stop()
