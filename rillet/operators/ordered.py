@@ -104,33 +104,3 @@ def neighbours(
         .withColumn("_next", F.when(F.col("_rn") == F.col("_cnt"), F.col("_carry_next")).otherwise(F.col("_n")))
         .drop("_p", "_n", "_rn", "_cnt", "_carry_prev", "_carry_next")
     )
-
-
-def last_marked(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    mark: str,
-    out: str,
-) -> DataFrame:
-    """Add ``out``: the order key of the latest row at or before each row whose
-    boolean ``mark`` is true (null if none).  ``df`` must carry ``_b``."""
-    pos = order_key(order)
-    marked = F.when(F.col(mark), pos)
-    running = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    per_bucket = df.groupBy(key, "_b").agg(F.max(marked).alias("_m"))
-    carry = per_bucket.select(
-        key,
-        "_b",
-        F.max("_m")
-        .over(Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carry_m"),
-    )
-    return (
-        df.withColumn("_in_m", F.max(marked).over(running))
-        .join(carry, [key, "_b"], "left")
-        .withColumn(out, F.coalesce(F.col("_in_m"), F.col("_carry_m")))
-        .drop("_in_m", "_carry_m")
-    )

@@ -131,3 +131,13 @@ def test_value_change_across_buckets(spark):
         0: (0.0, "rise"), 1: (1.0, "flat"), 2: (1.0, "fall"), 3: (0.0, "rise"), 4: (4.0, "rise"),
         99: (0.0, "fall"),
     }
+
+
+def test_long_climb_is_cut_at_buckets(spark):
+    """Climbs over many buckets, one ended by a fall that cancels across a bucket end."""
+    rows = [("steady", 0.7 * i, i, i) for i in range(3000)]
+    rows += [("uneven", 1.3 * i + (i % 7) * 0.15, i, i) for i in range(1500)]
+    rows += [("falls", 2 * i, i, i) for i in range(61)] + [("falls", 121, 61, 0)]
+    expected = {(k, round(s, 6)) for k, s in model(rows, 5)}
+    for bucket in ("1 minute", "3 seconds"):
+        assert _alerts(trends.rise_alert(_df(spark, rows), bucket=bucket)) == expected
