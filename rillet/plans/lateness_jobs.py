@@ -17,6 +17,7 @@ from rillet.functions.time import interval_micros
 from rillet.operators import trends, windows
 from rillet.operators.lateness import arrival_watermark, closed_windows
 from rillet.plans.common import read_table
+from rillet.session import stage
 from rillet.sources.readings import valid_value, with_event_time
 
 
@@ -52,6 +53,31 @@ def watermark_bounded_min(spark: SparkSession, base: str) -> DataFrame:
     return watermarked_min(spark, base, "8 seconds")
 
 
+def window_stats_late(spark: SparkSession, base: str, delay: str = "8 seconds") -> DataFrame:
+    """Count, minimum, maximum, sum and mean of the readings each window still accepted."""
+    rows = _with_watermark(spark, base).withColumn("_closed", closed_windows(delay=delay))
+    return windows.window_stats(rows, skip="_closed")
+
+
+def window_corrections(spark: SparkSession, base: str, delay: str = "8 seconds") -> DataFrame:
+    """Windows whose published minimum is missing or too high because readings came too late.
+
+    Only windows that readings missed can be wrong, so the final minimum comes
+    from the published one and those few readings.
+    """
+    rows = stage(_with_watermark(spark, base).withColumn("_closed", closed_windows(delay=delay)), "arrivals")
+    published = windows.sliding_min(rows, skip="_closed").select(
+        "info", "window_start", F.col("min_value").alias("published_min")
+    )
+    closed = F.unix_micros("window_end") <= F.col("wm_us") - F.lit(interval_micros(delay))
+    missed = windows.assign_windows(rows.where(F.col("_closed") > 0)).where(closed)
+    late = missed.groupBy("info", "window_start", "window_end").agg(F.min("value").alias("late_min"))
+    wrong = F.col("published_min").isNull() | (F.col("late_min") < F.col("published_min"))
+    return late.join(published, ["info", "window_start"], "left").where(wrong).select(
+        "info", "window_start", "window_end", "published_min", F.col("late_min").alias("final_min")
+    )
+
+
 def jump_detect_stream(spark: SparkSession, base: str, threshold: float = 5.0,
                        delay: str = "8 seconds") -> DataFrame:
     """Windows whose accepted readings range over more than ``threshold``."""

@@ -15,6 +15,7 @@ from rillet.functions.records import record_line
 from rillet.functions.time import event_time
 from rillet.operators import keyed, trends, windows
 from rillet.operators.dedup import first_deliveries
+from rillet.operators.sessions import sessions
 from rillet.plans.common import read_table, save_lines, save_table
 from rillet.sinks.text import delimited_line
 from rillet.sources.readings import typed_readings, valid_readings, valid_value
@@ -52,6 +53,11 @@ def window_stats(spark: SparkSession, base: str) -> DataFrame:
     return windows.window_stats(_valid(spark, base))
 
 
+def sensor_sessions(spark: SparkSession, base: str, gap: str = "15 seconds") -> DataFrame:
+    """Each sensor's reporting periods, split at silences longer than ``gap``."""
+    return sessions(_valid(spark, base), gap=gap)
+
+
 def jump_detect(spark: SparkSession, base: str, threshold: float = 5.0) -> DataFrame:
     """Sensor windows whose value range exceeds ``threshold``."""
     return windows.jump_detect(_valid(spark, base), threshold=threshold)

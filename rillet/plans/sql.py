@@ -57,6 +57,13 @@ WINDOW_STATS = _windows(
     _VALID, _S15, _S5,
     "count(*) AS n, " + _RANGE + ", sum(value) AS value_sum, sum(value) / count(*) AS value_avg",
 )
+SENSOR_SESSIONS = f"""WITH {_VALID},
+gaps AS (SELECT *, lag(ts) OVER (PARTITION BY info ORDER BY ts, seq) AS before FROM valid),
+numbered AS (SELECT *, count(*) FILTER (before IS NULL OR epoch_us(ts) - epoch_us(before) > 15000000)
+               OVER (PARTITION BY info ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS session FROM gaps),
+found AS (SELECT info, min(ts) AS started, max(ts) AS ended, count(*) AS n,
+                 min(value) AS min_value, max(value) AS max_value FROM numbered GROUP BY info, session)
+SELECT *, lag(ended) OVER (PARTITION BY info ORDER BY started) AS previous_end FROM found"""
 JUMP_DETECT = _windows(_VALID, _S15, _S5, _RANGE, "HAVING max(value) - min(value) > 5.0")
 PROCESSING_TIME_MIN = _windows(_ARRIVALS, _S15, _S5, _MIN)
 JUMP_DETECT_PROCESSING_TIME = _windows(
@@ -162,6 +169,16 @@ WATERMARK_PERIODIC_MIN = _kept_windows(1_000_000, _MIN)
 WATERMARK_BOUNDED_MIN = _kept_windows(8_000_000, _MIN)
 JUMP_DETECT_STREAM = _kept_windows(8_000_000, _RANGE, "HAVING max(value) - min(value) > 5.0")
 
+WINDOW_STATS_LATE = _kept_windows(
+    8_000_000,
+    "count(*) AS n, " + _RANGE + ", sum(value) AS value_sum, sum(value) / count(*) AS value_avg",
+)
+WINDOW_CORRECTIONS = f"""SELECT f.info, f.window_start, f.window_end,
+       p.min_value AS published_min, f.min_value AS final_min
+FROM ({SLIDING_MIN}) f LEFT JOIN ({WATERMARK_BOUNDED_MIN}) p
+  ON f.info = p.info AND f.window_start = p.window_start
+WHERE p.min_value IS NULL OR p.min_value <> f.min_value"""
+
 LATE_READINGS = f"""WITH {_WATERMARKED},
 w AS (SELECT v.*, CAST(floor(epoch_us(v.ts) / 5000000.0) AS BIGINT) - j AS p
       FROM valid v, range(3) t(j))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,14 @@ def check_topics(input_topic: str, output_topic: str) -> None:
         raise ValueError(f"output topic {output_topic!r} equals the input topic")
 
 
-def text_frames(df: DataFrame, topic: str, text: Column | str) -> DataFrame:
-    """Frames ``topic, key, value`` with a null key and the text's UTF-8 bytes."""
+def text_frames(df: DataFrame, topic: str, text: Column | str, keep: Sequence[str] = ()) -> DataFrame:
+    """Frames ``topic, key, value`` with a null key and the text's UTF-8 bytes, and the columns to ``keep``."""
     c = F.col(text) if isinstance(text, str) else text
     return df.select(
         F.lit(topic).alias("topic"),
         F.lit(None).cast("binary").alias("key"),
         utf8_encode(c).alias("value"),
+        *keep,
     )
 
 

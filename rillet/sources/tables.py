@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Files a stream reads in one micro-batch, so that a long backlog is not one batch.
+FILES_PER_BATCH = 1000
+
+
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` under folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -30,7 +34,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(
-    spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, base: str, name: str, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A parquet table read as a file stream with the table's own schema.
 
@@ -40,9 +44,7 @@ def stream_table(
     """
     path = table_path(base, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)

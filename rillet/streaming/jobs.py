@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rillet.functions.text import strip_cr, words
-from rillet.operators.dedup import IDENTITY
 from rillet.sinks.keyed_table import KeyedTable
 from rillet.sinks.text import as_lines
 
@@ -36,27 +35,17 @@ def run_until_drained(writer: DataStreamWriter, checkpoint: str, timeout: float
         query.stop()
 
 
-def upsert_into(stream: DataFrame, table: KeyedTable, mode: str = "update") -> DataStreamWriter:
-    """Write each micro-batch's rows into ``table``; a replayed batch replaces
-    its own rows, so the table never holds a batch twice."""
+def upsert_into(
+    stream: DataFrame,
+    table: KeyedTable,
+    mode: str = "update",
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataStreamWriter:
+    """Write each micro-batch's rows, or what ``summarize`` makes of them, into
+    ``table``; a replayed batch replaces its own rows, so the table never holds
+    a batch twice."""
     return stream.writeStream.outputMode(mode).foreachBatch(
-        lambda batch, batch_id: table.write_batch(batch, batch_id)
-    )
-
-
-def window_min_updates(
-    stream: DataFrame, key: str = "info", size: str = "15 seconds", slide: str = "5 seconds"
-) -> DataFrame:
-    """Running minimum per key and sliding window, emitted as windows change.
-
-    Without a watermark no reading is ever late, and the state keeps every
-    window; use :func:`watermarked_window_min` to bound it.
-    """
-    return (
-        stream.groupBy(F.col(key), F.window("ts", size, slide).alias("w"))
-        .agg(F.min("value").alias("min_value"))
-        .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                "min_value")
+        lambda batch, batch_id: table.write_batch(summarize(batch) if summarize else batch, batch_id)
     )
 
 
@@ -110,16 +99,6 @@ def word_count_updates(lines: DataFrame) -> DataFrame:
     )
 
 
-def first_delivery_updates(readings: DataFrame) -> DataFrame:
-    """Per reading identity, the delivery with the smallest ``seq`` seen so far."""
-    first = F.min(F.struct("seq", "arrived", *[F.col(c).alias(f"_{c}") for c in IDENTITY]))
-    return readings.groupBy(*IDENTITY).agg(first.alias("_f")).select(
-        F.col("_f.seq").alias("seq"),
-        *[F.col(f"_f._{c}").alias(c) for c in IDENTITY],
-        F.col("_f.arrived").alias("arrived"),
-    )
-
-
 def fan_out(
     stream: DataFrame,
     text_path: str,

@@ -3,12 +3,15 @@ from a checkpoint, and a fan-out whose two sinks agree."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow.parquet as pq
+import pytest
 
-from rillet.operators import text, windows
+from rillet.operators import text
+from rillet.plans import kafka_jobs, stream_jobs
 from rillet.sinks.keyed_table import KeyedTable
 from rillet.sinks.text import delimited_line
-from rillet.sources.readings import valid_readings
 from rillet.sources.text import scan_lines
 from rillet.streaming import jobs
 
@@ -49,17 +52,35 @@ def test_word_count_stream_resumes(spark, small, tmp_path):
     assert sum(partial.values()) < sum(final.values())
 
 
-def test_sliding_min_stream_equals_batch(spark, small, tmp_path):
-    src = tmp_path / "readings"
-    _split_table(small, "readings", src, 5)
-    batch_df = spark.read.parquet(f"{small}/readings.parquet")
-    table = KeyedTable(str(tmp_path / "mins"), ["info", "window_start"])
-    updates = jobs.window_min_updates(valid_readings(_stream(spark, src, batch_df)))
-    jobs.run_until_drained(jobs.upsert_into(updates, table), str(tmp_path / "ckpt"))
-    got = sorted(tuple(r) for r in table.read(spark).select("info", "window_start", "min_value").collect())
-    exp = sorted(tuple(r) for r in windows.sliding_min(valid_readings(batch_df))
-                 .select("info", "window_start", "min_value").collect())
-    assert got == exp
+RESUMABLE = {
+    "readings": [stream_jobs.sliding_min_stream, stream_jobs.readings_dedup_stream, stream_jobs.fan_out],
+    "text_lines": [stream_jobs.word_count_stream, stream_jobs.text_stream],
+    "kafka_records": [
+        kafka_jobs.kafka_source, kafka_jobs.kafka_relay, kafka_jobs.kafka_word_count,
+        kafka_jobs.kafka_sliding_min, kafka_jobs.kafka_rise_alert,
+    ],
+}
+
+
+def _rows(df):
+    return Counter(str(row) for row in df.select(*sorted(df.columns)).collect())
+
+
+@pytest.mark.parametrize("name, job", [(name, job) for name, found in RESUMABLE.items() for job in found])
+def test_job_goes_on_in_its_folder(spark, small, tmp_path, name, job):
+    """Stopped after one file and called again after more came: the same rows as in one run."""
+    table = pq.read_table(f"{small}/{name}.parquet").slice(0, 3000)
+    part = table.num_rows // 3
+    folder = tmp_path / f"{name}.parquet"
+    folder.mkdir()
+    run_folder = str(tmp_path / "run")
+    pq.write_table(table.slice(0, part), str(folder / "part-0.parquet"))
+    first = sum(_rows(job(spark, str(tmp_path), run_folder=run_folder)).values())
+    pq.write_table(table.slice(part, part), str(folder / "part-1.parquet"))
+    pq.write_table(table.slice(2 * part), str(folder / "part-2.parquet"))
+    resumed = _rows(job(spark, str(tmp_path), run_folder=run_folder))
+    assert resumed == _rows(job(spark, str(tmp_path)))
+    assert 0 < first < sum(resumed.values())
 
 
 def test_fan_out_sinks_agree(spark, small, tmp_path):
