@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.llm.tables import small_batches
+
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
 #: Stands for any run of characters that are not letters.
@@ -64,7 +66,7 @@ def learn_profiles(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # few texts at a time, as their n-grams take many times their room
-        for batch in (whole.slice(at, 200) for whole in batches for at in range(0, len(whole), 200)):
+        for batch in small_batches(batches, 200):
             found = defaultdict(list)
             for name, value in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 found[name].append(text_ngrams(value))
@@ -115,7 +117,7 @@ def identify(df: DataFrame, profiles: Profiles, text: str = "text") -> DataFrame
     schema = kept.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [nearest_profile(value, profiles) for value in batch.column(text).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -133,7 +135,7 @@ def keep_identified(df: DataFrame, profiles: Profiles, text: str = "text") -> Da
     """The rows whose text has a language, with their columns as they are."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [nearest_profile(value, profiles)[0] != UNDETERMINED for value in batch.column(text).to_pylist()]
             yield batch.filter(pa.array(found, pa.bool_()))
 

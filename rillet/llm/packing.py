@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rillet.llm.tables import small_batches
+
 SEQUENCE_TOKENS = 4096
 GROUP_DOCUMENTS = 2000
 #: A sequence filled less than this is taken apart.
@@ -40,15 +42,14 @@ class WordCache:
     For byte-level tokenizers that ignore case and drop white space, so that no
     token reaches across it.  Each new word is tokenized once, and words of lower
     case letters skip the tokenizer's normalization, which changes nothing in
-    them.  After ``most_words`` the cache starts anew, which bounds its memory.
+    them.  Beyond ``most_words`` only those asked for again since the last time are
+    kept, which bounds the cache's memory.
     """
 
-    def __init__(self, tokenizer: Tokenizer, most_words: int = 500_000):
+    def __init__(self, tokenizer: Tokenizer, most_words: int = 300_000):
         self.tokenizer, self.model, self.most_words = tokenizer, tokenizer.model, most_words
-        self._clear()
-
-    def _clear(self) -> None:
         self.places: dict[bytes, int] = {}
+        self.again: set[bytes] = set()
         self.ends = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
@@ -62,6 +63,14 @@ class WordCache:
             return [token.id for token in self.model.tokenize(plain)]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _keep(self, words: list[bytes]) -> None:
+        """Forget all other words."""
+        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        sizes = self.ends[at + 1] - self.ends[at]
+        self.ids = self._gather(words)
+        self.ends = np.concatenate((np.zeros(1, np.int64), np.cumsum(sizes)))
+        self.places = dict(zip(words, range(len(words)), strict=True))
+
     def _learn(self, words: list[bytes]) -> None:
         found = [self._tokenize(word) for word in words]
         self.places.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words)), strict=True))
@@ -88,9 +97,13 @@ class WordCache:
         """The ids of each text."""
         split = [self._split(text) for text in texts]
         if len(self.places) > self.most_words:
-            self._clear()
-        if new := list(set(chain.from_iterable(split)).difference(self.places)):
-            self._learn(new)
+            self._keep(list(self.again))
+            self.again = set()
+        words = set(chain.from_iterable(split))
+        new = words.difference(self.places)
+        self.again |= words - new
+        if new:
+            self._learn(list(new))
         return [self._gather(words) for words in split]
 
     def _gather(self, words: list[bytes]) -> np.ndarray:
@@ -117,12 +130,10 @@ def tokenize_documents(df: DataFrame, tokenizer_json: str, end_id: int) -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = _word_cache(shared.value)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                texts = [text or "" for text in part.column("text").to_pylist()]
-                ids = [np.append(x, end_id).astype("<u4").tobytes() for x in cache.encode(texts)]
-                yield pa.record_batch([part.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+        for batch in small_batches(batches):
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            ids = [np.append(x, end_id).astype("<u4").tobytes() for x in cache.encode(texts)]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return df.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
 

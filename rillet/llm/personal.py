@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.tables import small_batches
+
 KINDS = ("email", "ip", "card", "phone")
 #: Tokens in the longest segment that the model considers.
 LONGEST_SEGMENT = 14
@@ -310,7 +312,7 @@ def find_personal_data(df: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
+        for batch in small_batches(batches):
             base, added = [], []
             for text in batch.column("text").to_pylist():
                 known = pattern_spans(text or "")
@@ -377,7 +379,7 @@ def mask_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
     weights = trained_weights()
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             at = batch.schema.get_field_index(text)
             masked = pa.array([mask_text(value, weights) for value in batch.column(at).to_pylist()], pa.string())
             columns = [masked if k == at else column for k, column in enumerate(batch.columns)]

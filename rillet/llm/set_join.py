@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from rillet.llm.blocks import compare_in_blocks, linked_minimum
 from rillet.llm.components import connected_components
 from rillet.llm.shingles import mix, shingle_set
+from rillet.llm.tables import small_batches
 from rillet.session import stage
 
 #: Index lists a set is entered in, each under a pair of minimum hashes.  Two sets
@@ -45,7 +46,7 @@ def _entries(found: np.ndarray) -> tuple[list[int], bytes]:
 
 def _describe(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each document its set's size, two hashes of the whole set, its index keys and bitmap."""
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = []
         for text in batch.column("text").to_pylist():
             found = shingle_set(text, size)
@@ -56,9 +57,7 @@ def _describe(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             whole = [int(np.bitwise_xor.reduce(mix(found + np.uint64(k))).view(np.int64)) for k in (1, 2)]
             rows.append((len(found), *whole, keys, bitmap))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
-        columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [
-            pa.array([], kind) for kind in kinds
-        ]
+        columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
         yield pa.record_batch([batch.column("doc_id"), *columns], names=["doc_id", "n", "set_a", "set_b", "keys", "bitmap"])
 
 
@@ -137,14 +136,12 @@ def _exact_links(percent: int, members: pa.Table, second: np.ndarray) -> pa.Tabl
 
 
 def _with_sets(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), 500):
-            part = batch.slice(at, 500)
-            sets = [shingle_set(text, size).tobytes() for text in part.column("text").to_pylist()]
-            yield pa.record_batch(
-                [part.column("component"), part.column("doc_id"), pa.array(sets, pa.binary())],
-                names=["component", "doc_id", "shingles"],
-            )
+    for batch in small_batches(batches):
+        sets = [shingle_set(text, size).tobytes() for text in batch.column("text").to_pylist()]
+        yield pa.record_batch(
+            [batch.column("component"), batch.column("doc_id"), pa.array(sets, pa.binary())],
+            names=["component", "doc_id", "shingles"],
+        )
 
 
 def join_similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

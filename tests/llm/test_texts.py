@@ -130,6 +130,15 @@ def test_first_fit_decreasing_equals_a_plain_search():
         assert packing.first_fit_decreasing(sizes, 100) == bins
 
 
+def test_small_word_cache_gives_the_same_tokens():
+    tokenizer = Tokenizer.from_str(tokenizer_text())
+    cache = packing.WordCache(tokenizer, most_words=4)
+    texts = [f"often seen word{n % 7} and new{n}, often." for n in range(40)]
+    for text in texts:
+        assert cache.encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(cache.places) < 20
+
+
 @pytest.mark.parametrize("group", [3, 2000])
 def test_packed_sequences_hold_every_token_once(spark, group):
     rng = random.Random(5)
