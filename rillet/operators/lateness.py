@@ -7,10 +7,10 @@ at or before the watermark is late for that window.  For a table with an
 largest event time among valid readings that arrived strictly earlier.
 
 ``W`` is a running maximum in global arrival order.  It is computed in
-arrival-time buckets: a running maximum inside each bucket's window, plus the
-maximum of all earlier buckets taken from a per-bucket summary, which holds
-one row per bucket (time span / bucket width rows, independent of the row
-count).
+arrival-time buckets: a running maximum inside each bucket, plus the maximum of
+all earlier buckets from a summary with one row per bucket.  The summary's own
+running maximum is taken the same way over groups of buckets, so one task holds
+a second's rows, an hour's buckets, or one row per hour.
 """
 
 from __future__ import annotations
@@ -21,7 +21,22 @@ from pyspark.sql import functions as F
 from rillet.functions.time import interval_micros
 from rillet.operators.windows import floor_div
 
-ARRIVAL_BUCKET = "1 minute"
+ARRIVAL_BUCKET = "1 second"
+#: Buckets whose maxima are scanned together.
+GROUPED_BUCKETS = 3600
+
+
+def _earlier_buckets(per_bucket: DataFrame) -> DataFrame:
+    """``_ab`` with ``_carry``, the largest ``_bm`` of all earlier buckets."""
+    rows = per_bucket.withColumn("_group", floor_div(F.col("_ab"), GROUPED_BUCKETS))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    groups = rows.groupBy("_group").agg(F.max("_bm").alias("_gm")).select(
+        "_group", F.max("_gm").over(before.orderBy("_group")).alias("_earlier")
+    )
+    inside = F.max("_bm").over(before.partitionBy("_group").orderBy("_ab"))
+    return rows.withColumn("_inside", inside).join(groups, "_group").select(
+        "_ab", F.greatest("_inside", "_earlier").alias("_carry")
+    )
 
 
 def arrival_watermark(
@@ -41,15 +56,7 @@ def arrival_watermark(
     earlier_in_bucket = (
         Window.partitionBy("_ab").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
     )
-    # One row per arrival bucket; the unpartitioned running maximum over it is
-    # bounded by the number of buckets in the time span.
-    per_bucket = rows.groupBy("_ab").agg(F.max("_vt").alias("_bm"))
-    carry = per_bucket.select(
-        "_ab",
-        F.max("_bm")
-        .over(Window.orderBy("_ab").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carry"),
-    )
+    carry = _earlier_buckets(rows.groupBy("_ab").agg(F.max("_vt").alias("_bm")))
     return (
         rows.withColumn("_in", F.max("_vt").over(earlier_in_bucket))
         .join(carry, "_ab", "left")

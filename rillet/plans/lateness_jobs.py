@@ -1,24 +1,26 @@
-"""Watermark jobs over readings replayed in arrival order.
-
-These compute what a stream reading the table in order of ``arrived`` would
-end with: a reading is late for a window once the watermark -- the largest
-event time among valid readings that arrived strictly earlier, minus the
-delay -- has reached the window's end.  The replay is exact and runs as a
-batch job; :mod:`rillet.streaming.jobs` holds the same pipelines as
-Structured Streaming queries for live feeds.
+"""Jobs over readings in order of arrival, under a watermark.
+
+A reading is late for a window once the watermark -- the largest event time
+among valid readings that arrived strictly earlier, minus the delay -- has
+reached the window's end.  The window minima and jumps run as streams that emit
+each window when it closes; called again with the same ``run_folder``, they go
+on where they stopped.  The other jobs replay the whole table as a batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.time import interval_micros
 from rillet.operators import trends, windows
 from rillet.operators.lateness import arrival_watermark, closed_windows
 from rillet.plans.common import read_table
-from rillet.session import stage
-from rillet.sources.readings import valid_value, with_event_time
+from rillet.session import run_dir, stage
+from rillet.sources.readings import valid_readings, valid_value, with_event_time
+from rillet.sources.tables import stream_table
+from rillet.streaming.closing import emit_closed_windows, emitted_windows
+from rillet.streaming.jobs import run_until_drained
 
 
 def _with_watermark(spark: SparkSession, base: str) -> DataFrame:
@@ -37,20 +39,23 @@ def late_readings(spark: SparkSession, base: str, delay: str = "8 seconds") -> D
     return rows.where(F.col("missed") > 0).select("seq", "info", "ts", "arrived", "missed")
 
 
-def watermarked_min(spark: SparkSession, base: str, delay: str) -> DataFrame:
-    """Sliding minimum over the readings each window still accepted."""
-    rows = _with_watermark(spark, base).withColumn("_closed", closed_windows(delay=delay))
-    return windows.sliding_min(rows, skip="_closed")
+def closing_windows(spark: SparkSession, base: str, name: str, delay: str, run_folder: str | None,
+                    wanted: Column | None = None) -> DataFrame:
+    """Stream the readings into windows that are emitted when they close (see :mod:`rillet.streaming.closing`)."""
+    folder = run_folder or run_dir(spark, name)
+    readings = valid_readings(stream_table(spark, base, "readings"), keep=("arrived",))
+    run_until_drained(emit_closed_windows(readings, folder, delay, wanted), f"{folder}/checkpoint")
+    return emitted_windows(spark, folder, wanted)
 
 
-def watermark_periodic_min(spark: SparkSession, base: str) -> DataFrame:
+def watermark_periodic_min(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
     """Sliding minimum under a watermark one second behind the largest time seen."""
-    return watermarked_min(spark, base, "1 second")
+    return closing_windows(spark, base, "watermark_periodic_min", "1 second", run_folder).drop("max_value")
 
 
-def watermark_bounded_min(spark: SparkSession, base: str) -> DataFrame:
+def watermark_bounded_min(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
     """Sliding minimum tolerating eight seconds of disorder."""
-    return watermarked_min(spark, base, "8 seconds")
+    return closing_windows(spark, base, "watermark_bounded_min", "8 seconds", run_folder).drop("max_value")
 
 
 def window_stats_late(spark: SparkSession, base: str, delay: str = "8 seconds") -> DataFrame:
@@ -78,11 +83,11 @@ def window_corrections(spark: SparkSession, base: str, delay: str = "8 seconds")
     )
 
 
-def jump_detect_stream(spark: SparkSession, base: str, threshold: float = 5.0,
-                       delay: str = "8 seconds") -> DataFrame:
+def jump_detect_stream(spark: SparkSession, base: str, run_folder: str | None = None,
+                       threshold: float = 5.0, delay: str = "8 seconds") -> DataFrame:
     """Windows whose accepted readings range over more than ``threshold``."""
-    rows = _with_watermark(spark, base).withColumn("_closed", closed_windows(delay=delay))
-    return windows.jump_detect(rows, threshold=threshold, skip="_closed")
+    jumps = F.col("max_value") - F.col("min_value") > F.lit(float(threshold))
+    return closing_windows(spark, base, "jump_detect_stream", delay, run_folder, jumps)
 
 
 def rise_alert_stream(spark: SparkSession, base: str, delay: str = "8 seconds") -> DataFrame:

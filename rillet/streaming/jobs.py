@@ -75,16 +75,6 @@ def watermarked_window_min(stream: DataFrame, delay: str = "8 seconds", **kw) ->
     return watermarked_window_agg(stream, delay, {"min_value": lambda: F.min("value")}, **kw)
 
 
-def watermarked_jump_detect(stream: DataFrame, threshold: float = 5.0, delay: str = "8 seconds",
-                            **kw) -> DataFrame:
-    """Closed windows whose value range exceeds ``threshold``, each emitted once."""
-    ranges = watermarked_window_agg(
-        stream, delay,
-        {"min_value": lambda: F.min("value"), "max_value": lambda: F.max("value")}, **kw,
-    )
-    return ranges.where(F.col("max_value") - F.col("min_value") > F.lit(float(threshold)))
-
-
 def word_count_updates(lines: DataFrame) -> DataFrame:
     """Running count per word over a stream of ``(file, line_no, line)``.
 

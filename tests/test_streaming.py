@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rillet.operators import text
-from rillet.plans import kafka_jobs, stream_jobs
+from rillet.plans import kafka_jobs, lateness_jobs, stream_jobs
 from rillet.sinks.keyed_table import KeyedTable
 from rillet.sinks.text import delimited_line
 from rillet.sources.text import scan_lines
@@ -83,6 +83,31 @@ def test_job_goes_on_in_its_folder(spark, small, tmp_path, name, job):
     assert 0 < first < sum(resumed.values())
 
 
+@pytest.mark.parametrize("job", [lateness_jobs.watermark_periodic_min, lateness_jobs.jump_detect_stream])
+def test_windows_are_emitted_once_when_closed(spark, small, tmp_path, job):
+    """Split in the middle of an arrival instant and stopped in between: the rows of one run over all."""
+    table = pq.read_table(f"{small}/readings.parquet").sort_by("arrived")
+    # made-up delivery: whole seconds, so that many readings arrive at the same instant
+    arrived = table.column("arrived").cast("timestamp[s]", safe=False).cast(table.schema.field("arrived").type)
+    table = table.set_column(table.schema.get_field_index("arrived"), "arrived", arrived)
+    instants = arrived.to_pylist()
+    cuts = [next(k for k in range(at, len(instants)) if instants[k] == instants[k - 1]) for at in (900, 2000)]
+    folder, whole = tmp_path / "readings.parquet", tmp_path / "whole"
+    folder.mkdir()
+    whole.mkdir()
+    pq.write_table(table, str(whole / "readings.parquet"))
+    run_folder = str(tmp_path / "run")
+    emitted = []
+    for k, (start, end) in enumerate(zip([0, *cuts], [*cuts, len(instants)], strict=True)):
+        pq.write_table(table.slice(start, end - start), str(folder / f"part-{k}.parquet"))
+        resumed = _rows(job(spark, str(tmp_path), run_folder=run_folder))
+        closed = spark.read.parquet(f"{run_folder}/windows").where("closed = 1")
+        emitted.append(_rows(closed.drop("batch", "closed")))
+    assert resumed == _rows(job(spark, str(whole)))
+    assert 0 < emitted[0].total() < emitted[2].total() and emitted[0] <= emitted[1] <= emitted[2]
+    assert closed.groupBy("info", "window_start").count().where("count > 1").isEmpty()
+
+
 def test_fan_out_sinks_agree(spark, small, tmp_path):
     src = tmp_path / "readings"
     _split_table(small, "readings", src, 3)
