@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.session import run_dir
 from rillet.sinks.text import as_lines, write_lines
 from rillet.sources.tables import read_table
 
-__all__ = ["read_table", "save_table", "save_lines"]
+__all__ = ["read_table", "save_table", "save_split", "save_lines"]
 
 
 def save_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -22,6 +23,19 @@ def save_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def save_split(spark: SparkSession, df: DataFrame, name: str, bad: Column) -> tuple[DataFrame, DataFrame]:
+    """Write ``df`` in one pass, with the ``bad`` rows in a folder of their own.
+
+    Returns the good and the bad rows as read back.
+    """
+    path = run_dir(spark, name)
+    marked = df.withColumn("set_aside", F.coalesce(bad, F.lit(False)).cast("int"))
+    marked.write.partitionBy("set_aside").parquet(path)
+    both = spark.read.schema(marked.schema).parquet(path)
+    good, aside = (both.where(F.col("set_aside") == part).drop("set_aside") for part in (0, 1))
+    return good, aside
+
+
 def save_lines(spark: SparkSession, df: DataFrame, line, name: str, writers: int | None = None) -> str:
     """Write ``line`` of ``df`` as text under a fresh folder; returns the folder."""
     path = run_dir(spark, name)

@@ -16,7 +16,7 @@ from rillet.functions.time import event_time
 from rillet.operators import keyed, trends, windows
 from rillet.operators.dedup import first_deliveries
 from rillet.operators.sessions import sessions
-from rillet.plans.common import read_table, save_lines, save_table
+from rillet.plans.common import read_table, save_lines, save_split, save_table
 from rillet.sinks.text import delimited_line
 from rillet.sources.readings import typed_readings, valid_readings, valid_value
 
@@ -134,13 +134,10 @@ def event_time_parse(spark: SparkSession, base: str, unit: str = "ms") -> DataFr
 
 
 def readings_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Typed valid readings; invalid rows are written to a quarantine table with
-    a reason."""
-    typed = typed_readings(_readings(spark, base))
-    cols = ["seq", "time", "info", "ID", "value", "ts"]
-    save_table(spark, typed.where(F.col("reason").isNotNull()).select(*cols, "reason"),
-               "readings-quarantine")
-    return save_table(spark, typed.where(F.col("reason").isNull()).select(*cols), "readings-main")
+    """Typed valid readings; invalid rows are set aside beside them with a reason."""
+    typed = typed_readings(_readings(spark, base)).select("seq", "time", "info", "ID", "value", "ts", "reason")
+    good, _ = save_split(spark, typed, "readings_ingest", F.col("reason").isNotNull())
+    return good.drop("reason")
 
 
 def readings_dedup(spark: SparkSession, base: str) -> DataFrame:

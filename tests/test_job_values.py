@@ -42,9 +42,10 @@ def test_estimated_sensors_are_near_the_true_number(spark, small):
 
 
 def test_valid_and_set_aside_readings_are_the_input(spark, small):
-    before = set(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/readings-quarantine-*"))
+    written = f"{spark.conf.get('spark.checkpoint.dir')}/readings_ingest-*/set_aside=1"
+    before = set(glob.glob(written))
     main = readings_jobs.readings_ingest(spark, small)
-    (aside,) = set(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/readings-quarantine-*")) - before
+    (aside,) = set(glob.glob(written)) - before
     bad = spark.read.parquet(aside)
     assert bad.where("reason is null").isEmpty() and not bad.isEmpty()
     seqs = Counter(row.seq for row in main.select("seq").union(bad.select("seq")).collect())
