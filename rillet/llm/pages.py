@@ -47,6 +47,9 @@ _ASIDE = {
     "nav", "footer", "aside", "form", "button", "select", "noscript", "template", "dialog", "menu", "svg", "object",
     "head", "canvas", "audio", "video",
 }
+#: Elements around or of the main text, whatever their names say.
+_MAIN = {"article", "main"}
+_WHOLE = {"html", "body"} | _MAIN
 #: Words of class, id and role values that mark such parts.
 _ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -68,17 +71,61 @@ class Block(NamedTuple):
 class _Open(NamedTuple):
     tag: str
     path: str
+    #: Whether a tag says that this is no main text.
     aside: bool
+    #: Number of the innermost element around it whose name says so; 0 if there is none.
+    named: int
+    #: Open ``article`` and ``main`` elements within that one.
+    mains: int
 
 
-def _opened(tag: str, attributes: str, within: _Open) -> _Open:
+class _Names:
+    """The elements of a page whose names mark them as asides, in page order.
+
+    A name alone proves little: the wrapper of a whole page may be called
+    ``has-sidebar``.  So an element that holds most of the text around it is no
+    aside, unless an ``article`` or ``main`` element lies beside it.
+    """
+
+    def __init__(self) -> None:
+        self.around = [0]
+        self.mains_around = [0]
+        self.mains = [0]
+
+    def add(self, within: _Open) -> int:
+        self.around.append(within.named)
+        self.mains_around.append(within.mains)
+        self.mains.append(0)
+        return len(self.around) - 1
+
+    def asides(self, sizes: list[int]) -> list[bool]:
+        """For each element whether it is an aside, given the characters directly in each."""
+        sizes = list(sizes)
+        for k in range(len(sizes) - 1, 0, -1):
+            sizes[self.around[k]] += sizes[k]
+        found = [False]
+        for k in range(1, len(sizes)):
+            around = self.around[k]
+            beside = self.mains[around] > self.mains_around[k]
+            found.append(found[around] or beside or 2 * sizes[k] <= sizes[0])
+        return found
+
+
+def _opened(tag: str, attributes: str, within: _Open, named: _Names) -> _Open:
     names = " ".join("".join(found) for found in _NAMES.findall(attributes)) if attributes else ""
-    aside = within.aside or tag in _ASIDE or not _ASIDE_WORDS.isdisjoint(w.lower() for w in _WORD.findall(names))
     # a page's own header is no main text; an article's header holds its title
-    aside = aside or tag == "header" and "/article" not in within.path and "/main" not in within.path
+    header = tag == "header" and "/article" not in within.path and "/main" not in within.path
+    aside = within.aside or tag in _ASIDE or header
+    inside, mains = within.named, within.mains
+    if tag in _MAIN and not aside:
+        named.mains[inside] += 1
+        mains += 1
+    elif tag not in _WHOLE and not _ASIDE_WORDS.isdisjoint(w.lower() for w in _WORD.findall(names)):
+        inside, mains = named.add(within), 0
     if tag in _INLINE or tag in _TEXT:
-        return _Open(tag, within.path, aside)
-    return _Open(tag, f"{within.path}/{tag}" + (f".{'.'.join(names.split())}" if names else ""), aside)
+        return _Open(tag, within.path, aside, inside, mains)
+    path = f"{within.path}/{tag}" + (f".{'.'.join(names.split())}" if names else "")
+    return _Open(tag, path, aside, inside, mains)
 
 
 def text_blocks(html: str | None) -> list[Block]:
@@ -87,14 +134,15 @@ def text_blocks(html: str | None) -> list[Block]:
     Unclosed elements end with the element around them or at the end of the page.
     """
     html = html or ""
-    stack = [_Open("", "", False)]
-    blocks: list[Block] = []
+    stack = [_Open("", "", False, 0, 0)]
+    named = _Names()
+    found_blocks: list[tuple[_Open, str]] = []
     parts: list[str] = []
 
     def flush() -> None:
         if parts:
             if text := " ".join(unescape("".join(parts)).split()):
-                blocks.append(Block(stack[-1].path, text, stack[-1].aside))
+                found_blocks.append((stack[-1], text))
             parts.clear()
 
     at = 0
@@ -116,7 +164,7 @@ def text_blocks(html: str | None) -> list[Block]:
         switches = tag not in _INLINE
         depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0) if closes or switches else 0
         if closes:
-            if depth and stack[depth].aside != stack[depth - 1].aside:
+            if depth and stack[depth][2:4] != stack[depth - 1][2:4]:
                 switches = True
             if switches:
                 flush()
@@ -128,13 +176,18 @@ def text_blocks(html: str | None) -> list[Block]:
             del stack[depth:]
         if tag == "body":
             del stack[1 + (len(stack) > 1 and stack[1].tag == "html") :]
-        opened = _opened(tag, found[3], stack[-1])
-        if switches or opened.aside != stack[-1].aside:
+        opened = _opened(tag, found[3], stack[-1], named)
+        if switches or opened[2:4] != stack[-1][2:4]:
             flush()
         stack.append(opened)
     parts.append(html[at:])
     flush()
-    return blocks
+    sizes = [0] * len(named.around)
+    for element, text in found_blocks:
+        if not element.aside:
+            sizes[element.named] += len(text)
+    asides = named.asides(sizes)
+    return [Block(element.path, text, element.aside or asides[element.named]) for element, text in found_blocks]
 
 
 def main_text(html: str | None, slot: str | None) -> str:

@@ -39,6 +39,23 @@ def test_odd_pages(spark):
                      (5, "http://b.org", ""), (5, "http://b.org", "<p>")}
 
 
+@pytest.mark.parametrize("wrapped", [
+    '<body class="home has-sidebar"><div>{}</div>',
+    '<body><article class="post tag-social">{}</article>',
+    '<body><div id="page" class="no-sidebar">{}</div>',
+    '<body><div class="with-sidebar"><main>{}</main><div id="comments">' + "<p>A long comment.</p>" * 9 + "</div></div>",
+    '<body><article><div class="share-target">{}</div></article>',
+])
+def test_names_of_wrappers_do_not_hide_the_text(wrapped):
+    text = '<h1>Title</h1><p>Some words of the text.</p><div class="social">Like</div>'
+    page = f"<html>{wrapped.format(text)}<div class='sidebar'>More</div></body></html>"
+    assert pages.main_text(page, None) == "Title\nSome words of the text."
+
+
+def test_a_long_advert_beside_a_short_article_is_dropped():
+    assert pages.main_text(f'<div class="ad">{"Buy now! " * 9}</div><article><h1>Hi</h1></article>', None) == "Hi"
+
+
 def test_common_lines_of_articles_stay():
     blocks = "".join(f"<article><p>Same line</p><p>{k}</p></article>" for k in range(2))
     assert pages.main_text(blocks, None) == "Same line\n0\nSame line\n1"
