@@ -1,29 +1,36 @@
 """Main text of web pages, by templates deduced from each host's pages.
 
-Pages of a host are filled into the same template.  Its elements show up in
-the pages' markup as an equivalence class: tokens (here the paths of container
-elements) that occur equally often on every page.  For each path the host's
-pages add up to an occurrence fingerprint, so classes are found by comparing
-fingerprints and no host's pages meet in one task.  Valid classes, those that
-occur once on at least half of the pages, nest into the template.  The template
-node that holds the host's running text is the main slot; a page's text is what
-remains of that slot without navigation, notices, forms and the like.
+Pages of a host are filled into the same template.  Its parts show up in the
+pages as equivalence classes: tokens that occur on exactly the same pages.  A
+token is an element (the tags down to it, also with each of its names) or a
+block of text with the tags around it.  For each token the host's pages add up
+to an occurrence fingerprint, so classes are found by comparing fingerprints
+and no host's pages meet in one task.  Valid classes occur once on nearly all
+pages and hold an element; their blocks of text belong to the template.
+
+What varies between pages lies in the template's slots.  A page's text is what
+the innermost element around all its slots holds, without the elements in it
+that hold template text only, and without navigation, notices, forms and the
+like.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.reputation import url_host
-from rillet.llm.tables import staged_side
+from rillet.llm.tables import small_batches, staged_side
+from rillet.session import stage
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[/!?a-zA-Z][^>]*+>", re.DOTALL
@@ -58,18 +65,38 @@ _ASIDE_WORDS = frozenset(
     "search skip".split()
 )
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Fewer pages of a host do not show what is template.
+LEAST_PAGES = 3
+#: Share of a host's pages that a class of template tokens is on.
+TEMPLATE_PAGES = 0.8
+#: With a larger share of the host's text in the template, its pages are copies of one page.
+TEMPLATE_TEXT = 0.9
+#: Token that stands for the page itself.
+_PAGE = 0
 
 
 class Block(NamedTuple):
-    """A block of text: the path of its containers, and whether it lies in navigation or the like."""
+    """A block of text: its container's number and path of tags, and whether it lies in navigation or the like."""
 
+    container: int
     path: str
     text: str
     aside: bool
 
 
+class Page(NamedTuple):
+    """Blocks and container elements in page order; container 0 is the page itself."""
+
+    blocks: list[Block]
+    #: For each container the number of the one around it.
+    around: list[int]
+    #: Path of each container, also with each of its names.
+    elements: list[str]
+
+
 class _Open(NamedTuple):
     tag: str
+    container: int
     path: str
     #: Whether a tag says that this is no main text.
     aside: bool
@@ -111,7 +138,7 @@ class _Names:
         return found
 
 
-def _opened(tag: str, attributes: str, within: _Open, named: _Names) -> _Open:
+def _opened(tag: str, attributes: str, within: _Open, named: _Names, page: Page) -> _Open:
     names = " ".join("".join(found) for found in _NAMES.findall(attributes)) if attributes else ""
     # a page's own header is no main text; an article's header holds its title
     header = tag == "header" and "/article" not in within.path and "/main" not in within.path
@@ -123,18 +150,21 @@ def _opened(tag: str, attributes: str, within: _Open, named: _Names) -> _Open:
     elif tag not in _WHOLE and not _ASIDE_WORDS.isdisjoint(w.lower() for w in _WORD.findall(names)):
         inside, mains = named.add(within), 0
     if tag in _INLINE or tag in _TEXT:
-        return _Open(tag, within.path, aside, inside, mains)
-    path = f"{within.path}/{tag}" + (f".{'.'.join(names.split())}" if names else "")
-    return _Open(tag, path, aside, inside, mains)
+        return _Open(tag, within.container, within.path, aside, inside, mains)
+    path = f"{within.path}/{tag}"
+    page.around.append(within.container)
+    page.elements.extend([path, *(f"{path}.{name}" for name in set(names.split()))])
+    return _Open(tag, len(page.around) - 1, path, aside, inside, mains)
 
 
-def text_blocks(html: str | None) -> list[Block]:
-    """Blocks in page order, with references decoded and white space turned into single spaces.
+def read_page(html: str | None) -> Page:
+    """A page's blocks, with references decoded and white space turned into single spaces, and its containers.
 
     Unclosed elements end with the element around them or at the end of the page.
     """
     html = html or ""
-    stack = [_Open("", "", False, 0, 0)]
+    page = Page([], [0], [])
+    stack = [_Open("", 0, "", False, 0, 0)]
     named = _Names()
     found_blocks: list[tuple[_Open, str]] = []
     parts: list[str] = []
@@ -164,7 +194,7 @@ def text_blocks(html: str | None) -> list[Block]:
         switches = tag not in _INLINE
         depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0) if closes or switches else 0
         if closes:
-            if depth and stack[depth][2:4] != stack[depth - 1][2:4]:
+            if depth and stack[depth][3:5] != stack[depth - 1][3:5]:
                 switches = True
             if switches:
                 flush()
@@ -176,8 +206,8 @@ def text_blocks(html: str | None) -> list[Block]:
             del stack[depth:]
         if tag == "body":
             del stack[1 + (len(stack) > 1 and stack[1].tag == "html") :]
-        opened = _opened(tag, found[3], stack[-1], named)
-        if switches or opened[2:4] != stack[-1][2:4]:
+        opened = _opened(tag, found[3], stack[-1], named, page)
+        if switches or opened[3:5] != stack[-1][3:5]:
             flush()
         stack.append(opened)
     parts.append(html[at:])
@@ -187,88 +217,102 @@ def text_blocks(html: str | None) -> list[Block]:
         if not element.aside:
             sizes[element.named] += len(text)
     asides = named.asides(sizes)
-    return [Block(element.path, text, element.aside or asides[element.named]) for element, text in found_blocks]
-
-
-def main_text(html: str | None, slot: str | None) -> str:
-    """The text of the page's main slot, one line a block; empty if there is none.
+    for element, text in found_blocks:
+        page.blocks.append(Block(element.container, element.path, text, element.aside or asides[element.named]))
+    return page
 
-    A page without that slot gives its ``article`` or ``main`` element, or
-    else all that is not navigation and the like.
-    """
-    blocks = [block for block in text_blocks(html) if not block.aside]
-    if slot is None or not any(_within(block.path, slot) for block in blocks):
-        marked = [re.match(r".*?/(?:article|main)(?=[./]|$)[^/]*", block.path) for block in blocks]
-        slots = {found[0] for found in marked if found}
-        chosen = [block for block in blocks if any(_within(block.path, path) for path in slots)] or blocks
-    else:
-        chosen = [block for block in blocks if _within(block.path, slot)]
-    return "\n".join(block.text for block in chosen)
 
+def _token(path: str, text: str = "") -> int:
+    digest = blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
 
-def _within(path: str, slot: str) -> bool:
-    return path == slot or path.startswith(slot + "/")
 
+def main_text(html: str | None, template: list[int] | None) -> str:
+    """The page's main text, one line a block; empty if there is none.
 
-def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each host and container path of a batch: pages, occurrence fingerprint and characters of text."""
-    for batch in batches:
-        found: dict[tuple[str, str], list[int]] = {}
+    ``template`` lists the tokens of text that belongs to the host's template.
+    Without it all is taken that is not navigation and the like.
+    """
+    page = read_page(html)
+    blocks = [block for block in page.blocks if not block.aside]
+    if template:
+        known = set(template)
+        varying = [0] * len(page.around)
+        for block in blocks:
+            varying[block.container] += _token(block.path, block.text) not in known
+        for k in range(len(varying) - 1, 0, -1):
+            varying[page.around[k]] += varying[k]
+        # containers that hold all varying blocks lie within each other, so the last is the innermost
+        slot = max(k for k, n in enumerate(varying) if n == varying[0])
+        blocks = [block for block in blocks if block.container >= slot and varying[block.container]]
+    return "\n".join(block.text for block in blocks)
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each host and token of a few pages: pages, occurrences, fingerprint of the pages and characters of text."""
+    for batch in small_batches(batches):
+        found: dict[tuple[str, int], list[int]] = {}
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            page = zlib.crc32((html or "").encode("utf-8", "replace"))
-            sizes: dict[str, int] = {}
-            for block in text_blocks(html):
-                if not block.aside:
-                    steps = block.path.split("/")
-                    for depth in range(1, len(steps) + 1):
-                        path = "/".join(steps[:depth])
-                        sizes[path] = sizes.get(path, 0) + len(block.text)
-            for path, size in sizes.items():
-                row = found.setdefault((host, path), [0, 0, 0])
+            page = read_page(html)
+            blocks = [block for block in page.blocks if not block.aside]
+            if not blocks:
+                continue
+            mark = zlib.crc32(html.encode("utf-8", "replace"))
+            texts = Counter((block.path, block.text) for block in blocks)
+            counts = [(_PAGE, 1, sum(len(block.text) for block in blocks))]
+            counts += [(_token(path), n, 0) for path, n in Counter(page.elements).items()]
+            counts += [(_token(path, text), n, n * len(text)) for (path, text), n in texts.items()]
+            for token, n, size in counts:
+                row = found.setdefault((host, token), [0, 0, 0, 0])
                 row[0] += 1
-                row[1] += page
-                row[2] += size
-        hosts, paths = zip(*found, strict=True) if found else ((), ())
-        columns = list(zip(*found.values(), strict=True)) or [(), (), ()]
+                row[1] += n
+                row[2] += mark
+                row[3] += size
+        hosts, tokens = zip(*found, strict=True) if found else ((), ())
+        columns = list(zip(*found.values(), strict=True)) or [(), (), (), ()]
         yield pa.record_batch(
-            [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), *(pa.array(c, pa.int64()) for c in columns)],
-            names=["host", "path", "pages", "occurrence", "chars"],
+            [pa.array(hosts, pa.string()), *(pa.array(c, pa.int64()) for c in (tokens, *columns))],
+            names=["host", "token", "pages", "times", "occurrence", "chars"],
         )
 
 
-def main_slots(pages: DataFrame) -> DataFrame:
-    """One row per ``host``: ``slot``, the template node that holds the host's running text.
+def host_templates(pages: DataFrame) -> DataFrame:
+    """One row per ``host``: ``template``, the tokens of text that its pages share.
 
-    Needs columns ``host`` and ``html``.  An ``article`` or ``main`` node with
-    at least half of the text is taken, the outermost first; else the innermost
-    node that holds nearly all of it.  Hosts whose pages share no template have
-    no row.
+    Needs columns ``host`` and ``html``.  Hosts with few pages, and those whose
+    pages differ in next to nothing, have no row.
     """
-    paths = (
-        pages.mapInArrow(_count_paths, "host string, path string, pages long, occurrence long, chars long")
-        .groupBy("host", "path")
-        .agg(F.sum("pages").alias("pages"), F.sum("occurrence").alias("occurrence"), F.sum("chars").alias("chars"))
+    counted = (
+        pages.mapInArrow(
+            _count_tokens, "host string, token long, pages long, times long, occurrence long, chars long"
+        )
+        .groupBy("host", "token")
+        .agg(*(F.sum(name).alias(name) for name in ("pages", "times", "occurrence", "chars")))
+        .where((F.col("pages") >= LEAST_PAGES) & (F.col("times") == F.col("pages")))
     )
-    classes = (
-        paths.groupBy("host", "occurrence", "pages")
-        .agg(F.collect_list(F.struct("path", "chars")).alias("nodes"), F.max("chars").alias("most"))
+    tokens = stage(counted, "page-tokens")
+    whole = tokens.where(F.col("token") == _PAGE)
+    hosts = staged_side(
+        whole.select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars")), "page-hosts"
     )
-    host = Window.partitionBy("host")
-    valid = (
-        classes.withColumns({"all_pages": F.max("pages").over(host), "all_chars": F.max("most").over(host)})
-        .where(2 * F.col("pages") >= F.col("all_pages"))
-        .select("host", "all_chars", F.inline("nodes"))
+    is_text = (F.col("chars") > 0) & (F.col("token") != _PAGE)
+    classes = (
+        tokens.join(hosts, "host")
+        .where(F.col("pages") >= TEMPLATE_PAGES * F.col("all_pages"))
+        .groupBy("host", "all_chars", "pages", "occurrence")
+        .agg(
+            F.collect_list(F.when(is_text, F.col("token"))).alias("texts"),
+            F.sum(F.when(is_text, F.col("chars")).otherwise(0)).alias("chars"),
+            F.count_if(~is_text).alias("elements"),
+        )
+        .where((F.col("elements") > 0) & (F.size("texts") > 0))
     )
-    depth = F.size(F.split("path", "/"))
-    marked = F.col("path").rlike(r"/(article|main)([.][^/]*)?$") & (2 * F.col("chars") >= F.col("all_chars"))
-    rank: Column = F.struct(
-        F.when(marked, 2).when(F.col("chars") >= 0.98 * F.col("all_chars"), 1).otherwise(0).alias("kind"),
-        F.when(marked, -depth).otherwise(depth).alias("depth"),
-        "chars",
-        "path",
+    return (
+        classes.groupBy("host", "all_chars")
+        .agg(F.flatten(F.collect_list("texts")).alias("template"), F.sum("chars").alias("chars"))
+        .where(F.col("chars") <= TEMPLATE_TEXT * F.col("all_chars"))
+        .select("host", "template")
     )
-    best = valid.groupBy("host").agg(F.max(rank).alias("best"))
-    return best.where(F.col("best.kind") > 0).select("host", F.col("best.path").alias("slot"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -277,15 +321,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Null urls count as one host, null html as empty.
     """
     rows = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    slots = staged_side(main_slots(rows.select("host", "html")), "main-slots")
+    templates = staged_side(host_templates(rows.select("host", "html")), "page-templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = map(main_text, batch.column("html").to_pylist(), batch.column("slot").to_pylist())
+            texts = map(main_text, batch.column("html").to_pylist(), batch.column("template").to_pylist())
             yield pa.record_batch(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                 names=["page_id", "url", "text"],
             )
 
     schema = rows.select("page_id", "url", F.lit("").alias("text")).schema
-    return rows.join(slots, "host", "left").select("page_id", "url", "html", "slot").mapInArrow(extract, schema)
+    return rows.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(extract, schema)

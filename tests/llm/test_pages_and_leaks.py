@@ -29,6 +29,25 @@ def test_main_text_of_a_hosts_pages(spark, element):
     assert found == {k: f"Title & {k}\nOne two three\nföur {k} five" for k in range(6)}
 
 
+def test_slots_of_a_hosts_template(spark):
+    legal = '<div class="legal"><p>Prices without warranty.</p></div>'
+    rows, expected = [], {}
+    for k in range(6):
+        story = f"Story {k} " + "goes on and on " * 40
+        title, text = f'<div class="title"><h1>Title {k}</h1></div>', f"<p>Our daily story</p><p>{story}</p>"
+        # of c.org all pages are copies but for a counter
+        for host, html in {
+            "a.org": f'<body class="post-{k}"><h2>My site</h2><div>{title}<div class="body">{text}{legal}</div></div>{legal}',
+            "c.org": f"<body><p>{'One text. ' * 40}</p><div>Seen {k} times</div>",
+        }.items():
+            rows.append((k, f"https://{host}/{k}", html))
+        expected[k, "a.org"] = f"Title {k}\nOur daily story\n{story.strip()}"
+        expected[k, "c.org"] = f"{('One text. ' * 40).strip()}\nSeen {k} times"
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {(r.page_id, r.url.split("/")[2]): r.text for r in pages.extract_main_text(df).collect()}
+    assert found == expected
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "x", ""), (3, "http://b.org", "plain <b>te</b>xt < 3"), (4, "http://b.org", "<p>a<script>never closed"),
             (5, "http://b.org", "<nav>only</nav>"), (5, "http://b.org", '<p class="x>y">&lt;p&gt;</p><!-- open')]
