@@ -48,6 +48,14 @@ def test_slots_of_a_hosts_template(spark):
     assert found == expected
 
 
+def test_shared_text_of_an_unnamed_kind_is_template(spark):
+    # one page of six lacks the element
+    legal = ["" if k == 3 else '<div class="legal">Prices without warranty.</div>' for k in range(6)]
+    rows = [(k, f"https://a.org/{k}", f"<main><p>A long enough story number {k}</p>{legal[k]}</main>") for k in range(6)]
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {k: f"A long enough story number {k}" for k in range(6)}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "x", ""), (3, "http://b.org", "plain <b>te</b>xt < 3"), (4, "http://b.org", "<p>a<script>never closed"),
             (5, "http://b.org", "<nav>only</nav>"), (5, "http://b.org", '<p class="x>y">&lt;p&gt;</p><!-- open')]
