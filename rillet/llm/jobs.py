@@ -79,7 +79,7 @@ def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
     """Verdict on every page's url by rules, and by its host's share of pages labelled toxic."""
     page = read_table(spark, tables, "pages").select("page_id", "url")
     labels = read_table(spark, tables, "labels").select(F.col("doc_id").alias("page_id"), F.col("toxic").alias("bad"))
-    outcomes = page.join(labels, "page_id").select(reputation.url_host(F.col("url")).alias("host"), "bad")
+    outcomes = page.join(labels, "page_id", "left").select(reputation.url_host(F.col("url")).alias("host"), "bad")
     return reputation.judge_urls(page, URL_RULES, reputation.host_reputation(outcomes)).select(
         "page_id", "host", "path", "rule", "verdict"
     )

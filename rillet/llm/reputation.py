@@ -118,8 +118,8 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to every page.
 
-    A fitting rule decides; else the host's reputation does.  A host without
-    labelled pages is allowed.  Columns of those names are replaced.
+    A fitting rule decides; else the host's reputation does.  A host that
+    ``reputation`` lacks is allowed.  Columns of those names are replaced.
     """
     blocked = reputation.where(F.col("lower") > accepted).select(F.col("host").alias("blocked_host"))
     added = pages.drop("host", "path", "rule", "verdict").withColumns(

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from rillet.llm import leaks, pages, reputation
-from rillet.llm.jobs import URL_RULES
+from rillet.llm.jobs import URL_RULES, judged_urls
 
 PAGE = (
     '<!DOCTYPE html><html><head><title>t</title><style>p{{}}</style><script>var a="</p><p>no</p>";</script></head><body>'
@@ -116,6 +116,16 @@ def test_reputation_is_shrunk(spark):
     assert reputation.host_reputation(spark.createDataFrame([], "host string, bad int")).count() == 0
 
 
+def test_hosts_without_labels_are_judged_by_their_domain(spark, tmp_path):
+    urls = [f"http://h{k % 4}.bad.net/{k}" for k in range(200)] + [f"http://good{k % 4}.net/{k}" for k in range(200)]
+    rows = list(enumerate([*urls, "http://new.bad.net/", "http://new.net/"]))
+    spark.createDataFrame(rows, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    labels = [(k, int(k < 200)) for k in range(400)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = {r.page_id: r.verdict for r in judged_urls(spark, str(tmp_path)).collect()}
+    assert len(found) == 402 and (found[0], found[200], found[400]) == ("block", "allow", "block")
+
+
 def similarity(a, b):
     a, b = ([tuple(x[k : k + 5]) for k in range(len(x) - 4)] for x in (a, b))
     shared = sum(min(a.count(x), b.count(x)) for x in set(a))
