@@ -25,6 +25,21 @@ ACCEPTED_RATE = 0.3
 BOUND_WIDTH = 1.645
 #: A level's prior counts as at least and at most so many pages.
 PRIOR_PAGES = (2.0, 1000.0)
+#: Second-level names under which each country's registry takes registrations.
+_REGISTRIES = {
+    "ar": "com edu gob gov net org", "au": "asn com edu gov id net org", "br": "com edu gov net org",
+    "cn": "ac com edu gov net org", "co": "com edu gov net org", "cy": "ac com gov net org", "eg": "com edu gov net org",
+    "hk": "com edu gov idv net org", "id": "ac co go or sch web", "il": "ac co gov muni net org",
+    "in": "ac co edu firm gen gov ind net org res", "jp": "ac ad co ed go gr lg ne or", "ke": "ac co go ne or",
+    "kr": "ac co go ne or pe re", "mx": "com edu gob net org", "my": "com edu gov net org", "ng": "com edu gov net org",
+    "nz": "ac co geek gen govt iwi maori net org school", "pe": "com edu gob net org", "ph": "com edu gov net org",
+    "pk": "com edu gov net org", "pl": "com edu gov net org", "sa": "com edu gov net org", "sg": "com edu gov net org per",
+    "th": "ac co go in net or", "tr": "bel com edu gen gov k12 net org web", "tw": "com edu gov idv net org",
+    "ua": "com edu gov net org", "uk": "ac co gov ltd me net nhs org plc police sch", "ve": "co com edu gob net org",
+    "vn": "com edu gov net org", "za": "ac co gov law net org web",
+}
+#: Suffixes of two labels; all others have one.
+LONG_SUFFIXES = [f"{name}.{country}" for country, names in _REGISTRIES.items() for name in names.split()]
 
 
 class Rule(NamedTuple):
@@ -92,12 +107,13 @@ def host_reputation(outcomes: DataFrame, host: str = "host", bad: str = "bad") -
     page without label.  A null host counts as the empty one.
     """
     parts = F.split(F.col("host"), r"\.")
+    suffix_labels = F.when(F.substring_index("host", ".", -2).isin(LONG_SUFFIXES), 2).otherwise(1)
     hosts = (
         outcomes.select(F.coalesce(F.col(host), F.lit("")).alias("host"), F.col(bad).cast("long").alias("bad"))
         .groupBy("host")
         .agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-        .withColumn("suffix", F.element_at(parts, -1))
-        .withColumn("domain", F.array_join(F.slice(parts, F.greatest(F.size(parts) - 1, F.lit(1)), 2), "."))
+        .withColumn("suffix", F.array_join(F.slice(parts, F.greatest(F.size(parts) - suffix_labels + 1, F.lit(1)), 2), "."))
+        .withColumn("domain", F.array_join(F.slice(parts, F.greatest(F.size(parts) - suffix_labels, F.lit(1)), 3), "."))
     )
     counts = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     overall = hosts.agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("overall"))

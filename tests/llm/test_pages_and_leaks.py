@@ -126,6 +126,15 @@ def test_hosts_without_labels_are_judged_by_their_domain(spark, tmp_path):
     assert len(found) == 402 and (found[0], found[200], found[400]) == ("block", "allow", "block")
 
 
+def test_sites_under_a_long_suffix_are_apart(spark):
+    # hosts of one domain are alike, domains differ
+    seen = [(f"h{h}.d{d}.com", int(k < (10, 90)[d % 2])) for d in range(10) for h in range(3) for k in range(100)]
+    seen += [(f"spam{k}.co.uk", 1) for k in range(6) for _ in range(300)] + [("www.clean.co.uk", 0)] * 10
+    found = {r.host: r for r in reputation.host_reputation(spark.createDataFrame(seen, "host string, bad int")).collect()}
+    assert len(found) == 37
+    assert found["www.clean.co.uk"].lower < reputation.ACCEPTED_RATE < found["spam1.co.uk"].lower
+
+
 def similarity(a, b):
     a, b = ([tuple(x[k : k + 5]) for k in range(len(x) - 4)] for x in (a, b))
     shared = sum(min(a.count(x), b.count(x)) for x in set(a))
