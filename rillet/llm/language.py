@@ -132,11 +132,17 @@ def identify(df: DataFrame, profiles: Profiles, text: str = "text") -> DataFrame
 
 
 def keep_identified(df: DataFrame, profiles: Profiles, text: str = "text") -> DataFrame:
-    """The rows whose text has a language, with their columns as they are."""
+    """The rows whose text has a language, with their columns as they are.
+
+    A model without languages cannot tell, so every text with letters stays.
+    """
+
+    def has_language(value: str | None) -> bool:
+        return nearest_profile(value, profiles)[0] != UNDETERMINED if profiles else len(text_ngrams(value)) > 0
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = [nearest_profile(value, profiles)[0] != UNDETERMINED for value in batch.column(text).to_pylist()]
+            found = [has_language(value) for value in batch.column(text).to_pylist()]
             yield batch.filter(pa.array(found, pa.bool_()))
 
     return df.mapInArrow(keep, df.schema)

@@ -34,6 +34,12 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert {r.doc_id for r in packed} == {1, 2, 7}
 
 
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "Some words", None), (2, "12 34", None), (3, None, None), (4, "Encore des mots", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_languages(spark, df, "").collect()} == {1, 4}
+
+
 def test_empty_tables(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     empty.write.parquet(f"{tmp_path}/documents.parquet")
