@@ -25,12 +25,26 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by similar shingles keep the one with the smallest number.
 
-    Rows that repeat a ``doc_id`` stay or go together.
+    Rows that share only their ``doc_id`` are judged each by its own text; of
+    rows that repeat number and text one stays.
     """
-    found = set_join.join_similar_documents(docs)
-    extra = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("copy_id")).distinct()
+    row_key = F.xxhash64("doc_id", "text")
+    rows = stage(docs.select(row_key.alias("row_key"), F.col("doc_id").alias("number")), "document-rows")
+    found = set_join.join_similar_documents(docs.select(row_key.alias("doc_id"), "text"))
+    found = stage(found.select(F.col("doc_id").alias("row_key"), "component_id").distinct(), "similar-rows")
+    order = F.struct(F.col("number").isNull(), "number", "row_key")
+    first = rows.join(found, "row_key").groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key"))
+    extra = found.join(first.select("row_key"), "row_key", "left_anti").select(F.col("row_key").alias("copy_key"))
     extra = staged_side(extra, "similar-documents")
-    return docs.join(extra, docs["doc_id"] == extra["copy_id"], "left_anti")
+    kept = docs.join(extra, row_key == extra["copy_key"], "left_anti")
+
+    repeated = rows.groupBy("row_key").count().where("count > 1").select(F.col("row_key").alias("repeated_key"))
+    repeated = staged_side(repeated, "repeated-rows")
+    if repeated.isEmpty():
+        return kept
+    same = row_key == repeated["repeated_key"]
+    once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same, "left_anti").unionByName(once)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -40,6 +40,14 @@ def test_documents_without_language_labels_stay(spark):
     assert {r.doc_id for r in corpus_pipeline.keep_languages(spark, df, "").collect()} == {1, 4}
 
 
+def test_copies_are_dropped_by_row(spark):
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(30)) for name in "abcd")
+    rows = [(5, a), (5, b), (1, a), (7, c), (7, c), (None, d), (None, d), (None, a)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in corpus_pipeline.drop_similar(spark, df, "").collect()]
+    assert len(found) == 4 and set(found) == {(1, a), (5, b), (7, c), (None, d)}
+
+
 def test_empty_tables(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     empty.write.parquet(f"{tmp_path}/documents.parquet")
