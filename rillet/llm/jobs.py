@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import chat, language, leaks, packing, pages, passages, personal, reputation, set_join, vectors
+from rillet.llm import (
+    chat,
+    divergence,
+    filter_audit,
+    katz,
+    language,
+    leaks,
+    packing,
+    pages,
+    passages,
+    personal,
+    reputation,
+    set_join,
+    vectors,
+)
 from rillet.sources.tables import read_table
 
 #: Decisions on urls that hold whatever a host's reputation is.
@@ -115,3 +129,27 @@ def unrepeated_texts(spark: SparkSession, tables: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def source_differences(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each source apart."""
+    return divergence.audit_sources(read_table(spark, tables, "documents"))
+
+
+def scored_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """How probable each document's text is, learned from six sevenths of the documents.
+
+    The rest are held out by a checksum of their number.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = katz.score_texts(read_table(spark, tables, "documents"), ~held_out)
+    return scored.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each quality filter removes from each source at each place in every order of the filters."""
+    return filter_audit.audit_quality_filters(
+        read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
+    )
