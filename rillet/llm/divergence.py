@@ -50,24 +50,26 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def common_terms(documents: DataFrame, least_documents: int) -> DataFrame:
-    """``lang, term, total, found`` of the terms in at least so many documents of a language.
+    """``lang, source, term, n, total`` of the terms in at least so many documents of a language.
 
-    ``found`` lists ``source`` and count ``n`` for each source that has the term.
+    ``n`` counts the term in the source, ``total`` in the whole language.
     """
-    counts = documents.select("lang", "source", "text").mapInArrow(_count_terms, COUNTS)
-    # Both aggregations need a term's rows together, so they are dealt out once.
-    by_source = counts.repartition("lang", "term").groupBy("lang", "term", "source").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs")
+    # Dealt out once by term: the join and both aggregations need no further shuffle.
+    counts = documents.select("lang", "source", "text").mapInArrow(_count_terms, COUNTS).repartition("lang", "term")
+    common = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("total"))
+    common = common.where(F.col("docs") >= least_documents).drop("docs")
+    return counts.join(common.hint("shuffle_hash"), ["lang", "term"]).groupBy("lang", "term", "source", "total").agg(
+        F.sum("n").alias("n")
     )
-    return by_source.groupBy("lang", "term").agg(
-        F.sum("docs").alias("docs"), F.sum("n").alias("total"), F.collect_list(F.struct("source", "n")).alias("found")
-    ).where(F.col("docs") >= least_documents).drop("docs")
 
 
 def _share(n: Column | str, all_n: Column | str, n_terms: Column | str) -> Column:
     """One more than the billionths that ``n + 2`` is of all counts, each raised by 2."""
-    n, all_n, n_terms = (F.coalesce(x, F.lit(0)).cast("decimal(20,0)") for x in (n, all_n, n_terms))
-    return F.call_function("div", (n + 2) * F.lit(1_000_000_000).cast("decimal(10,0)"), all_n + 2 * n_terms) + 1
+    n, all_n, n_terms = (F.coalesce(x, F.lit(0)).cast("long") for x in (n, all_n, n_terms))
+    whole, billion = all_n + 2 * n_terms, F.lit(1_000_000_000)
+    # decimals only where the product needs more than 64 bits
+    wide = F.call_function("div", (n + 2).cast("decimal(20,0)") * billion.cast("decimal(10,0)"), whole.cast("decimal(20,0)"))
+    return F.when(n < 9_000_000_000, F.call_function("div", (n + 2) * billion, whole)).otherwise(wide) + 1
 
 
 def _distance(p: Column | str, q: Column | str) -> Column:
@@ -129,9 +131,8 @@ def audit_sources(documents: DataFrame, least_documents: int = 10, top_terms: in
     still has its pairs; a language without any has distances of 0.
     """
     rows = documents.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    terms = stage(common_terms(rows, least_documents), "common-terms")
-    counts = terms.select("lang", "term", "total", F.inline("found"))
-    in_lang = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms"), F.sum("total").alias("lang_n"))
+    counts = stage(common_terms(rows, least_documents), "common-terms")
+    in_lang = counts.groupBy("lang").agg(F.count_distinct("term").alias("n_terms"), F.sum("n").alias("lang_n"))
     in_group = counts.groupBy("lang", "source").agg(F.sum("n").alias("group_n"))
     groups = rows.select("lang", "source").distinct().join(in_lang, "lang", "left").join(in_group, ["lang", "source"], "left")
     groups = stage(groups.withColumns({

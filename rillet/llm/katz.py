@@ -37,10 +37,7 @@ BLOCK_BYTES = 10 << 20
 #: Pairs in a part of the model, and pairs of one first word that stay together.
 PART_TOKENS, PIECE_TOKENS = 4_000_000, 500_000
 
-BLOCKS = (
-    "block long, doc_ids array<long>, learn array<boolean>, sizes array<long>, "
-    "words array<string>, n array<long>, tokens binary"
-)
+BLOCK = "block long, doc_ids array<long>, learn array<boolean>, sizes binary, tokens binary"
 PAIRS = "part long, firsts binary, seconds binary, n binary"
 TEXTS = "block long, text int, doc_id long, learned boolean, n_tokens long, n_known long, base_score double"
 
@@ -108,24 +105,23 @@ class WordCounts:
         return (firsts + seconds % pieces) % n_parts
 
 
+def _one_list(values: pa.Array) -> pa.Array:
+    """A column whose only row holds all values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_pieces(batches, BLOCK_BYTES):
         numbers, sizes, words = number_words(batch.column("text"), LOWER)
-        words = words.to_pylist()
-        if END not in words:
-            words.append(END)
-        tokens = np.insert(numbers, np.cumsum(sizes), words.index(END))
-        learn = batch.column("learn").to_numpy(zero_copy_only=False)
-        counts = np.bincount(tokens[np.repeat(learn, sizes + 1)], minlength=len(words))
-        row = {
-            "block": batch.column("row")[0].as_py(), "doc_ids": batch.column("doc_id").to_pylist(), "learn": learn,
-            "sizes": sizes + 1, "words": words, "n": counts, "tokens": pack(tokens),
-        }
-        yield pa.RecordBatch.from_pylist([row], pa.schema([
-            ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("learn", pa.list_(pa.bool_())),
-            ("sizes", pa.list_(pa.int64())), ("words", pa.list_(pa.string())), ("n", pa.list_(pa.int64())),
-            ("tokens", pa.binary()),
-        ]))
+        words = pa.concat_arrays([words.cast(pa.string()), pa.array([END])])
+        tokens = np.insert(numbers, np.cumsum(sizes), len(words) - 1)
+        learn = batch.column("learn")
+        counts = np.bincount(tokens[np.repeat(learn.to_numpy(zero_copy_only=False), sizes + 1)], minlength=len(words))
+        yield pa.record_batch({
+            "block": batch.column("row").slice(0, 1), "doc_ids": _one_list(batch.column("doc_id")), "learn": _one_list(learn),
+            "sizes": pa.array([pack(sizes + 1)]), "tokens": pa.array([pack(tokens)]),
+            "words": _one_list(words), "n": _one_list(pa.array(counts, pa.int64())),
+        })
 
 
 def split_texts(documents: DataFrame, learn: Column) -> DataFrame:
@@ -134,12 +130,12 @@ def split_texts(documents: DataFrame, learn: Column) -> DataFrame:
         F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn"),
         F.monotonically_increasing_id().alias("row"),
     )
-    return stage(rows.mapInArrow(_split, BLOCKS), "text-blocks")
+    return stage(rows.mapInArrow(_split, f"{BLOCK}, words array<string>, n array<long>"), "text-blocks")
 
 
 def rank_words(blocks: DataFrame) -> tuple[DataFrame, WordCounts]:
     """``word, n, number`` of the words to learn from, most frequent first, and what numbers tell."""
-    each = blocks.select(F.explode(F.arrays_zip("words", "n")).alias("w")).select("w.words", "w.n").where("n > 0")
+    each = blocks.select(F.inline(F.arrays_zip("words", "n"))).where("n > 0")
     counted = each.groupBy(F.col("words").alias("word")).agg(F.sum("n").alias("n"))
     order = [F.desc("n"), F.col("word")]
     # The identifier holds the partition above bit 33 and the row's place in it below.
@@ -164,23 +160,30 @@ def rank_words(blocks: DataFrame) -> tuple[DataFrame, WordCounts]:
     return words, summary
 
 
+def _renumber(block: pa.Table, words: pa.Table) -> pa.Table:
+    numbers = np.zeros(len(words), np.int64)
+    numbers[words.column("place").to_numpy()] = words.column("number").to_numpy()
+    return block.append_column("numbers", pa.array([pack(numbers)]))
+
+
 def renumber(blocks: DataFrame, words: DataFrame, unknown: int) -> DataFrame:
     """The blocks with ``numbers``, the corpus-wide number of each word in their lists."""
-    each = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    found = each.join(words.select("word", "number"), "word", "left").groupBy("block").agg(
-        F.array_sort(F.collect_list(F.struct("place", F.coalesce("number", F.lit(unknown)).alias("number")))).alias("found")
+    each = blocks.select(F.col("block").alias("of_block"), F.posexplode("words").alias("place", "word"))
+    found = each.join(words.select("word", "number").hint("shuffle_hash"), "word", "left").select(
+        "of_block", "place", F.coalesce("number", F.lit(unknown)).alias("number")
     )
     slim = blocks.drop("words", "n")
-    return stage(slim.join(found.select("block", F.col("found.number").alias("numbers")), "block"), "numbered-blocks")
+    joined = slim.groupBy("block").cogroup(found.groupBy("of_block")).applyInArrow(_renumber, f"{BLOCK}, numbers binary")
+    return stage(joined, "numbered-blocks")
 
 
 def _pairs(row: dict, words: WordCounts, learned_only: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of all pairs of a block in rising order of their numbers, the text of each, and the numbers in order."""
-    numbers = np.array(row["numbers"], np.int64)
+    numbers = unpack(row["numbers"])
     order = np.argsort(numbers, kind="stable")
     rank = np.empty_like(order)
     rank[order] = np.arange(len(order))
-    sizes = np.array(row["sizes"], np.int64)
+    sizes = unpack(row["sizes"])
     tokens, text = rank[unpack(row["tokens"])], np.repeat(np.arange(len(sizes)), sizes)
     # every text ends with END, so the word before a text's first one is END too
     before = np.concatenate((tokens[-1:], tokens[:-1]))
@@ -196,7 +199,8 @@ def _by_part(part: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[dict]
     part = part[order]
     columns = {name: values[order] for name, values in columns.items()}
     starts = np.flatnonzero(np.diff(part, prepend=-1))
-    for start, end in zip(starts, np.append(starts[1:], len(part)), strict=True):
+    ends = np.append(starts, len(part))[1:]
+    for start, end in zip(starts, ends, strict=True):
         packed = {name: values[start:end] for name, values in columns.items()}
         packed["firsts"] = np.diff(packed["firsts"], prepend=0)
         yield {"part": int(part[start])} | {name: pack(values) for name, values in packed.items()}
@@ -289,12 +293,12 @@ def _describe(words: WordCounts):
         for batch in batches:
             for at in range(len(batch)):
                 row = batch.slice(at, 1).to_pylist()[0]
-                n = words.counts[words.step(np.array(row["numbers"], np.int64))][unpack(row["tokens"])]
-                first = np.cumsum(row["sizes"]) - row["sizes"]
+                n, sizes = words.counts[words.step(unpack(row["numbers"]))][unpack(row["tokens"])], unpack(row["sizes"])
+                first = np.cumsum(sizes) - sizes
                 yield pa.record_batch({
                     "block": pa.array([row["block"]] * len(first), pa.int64()), "text": pa.array(range(len(first)), pa.int32()),
                     "doc_id": pa.array(row["doc_ids"], pa.int64()), "learned": pa.array(row["learn"], pa.bool_()),
-                    "n_tokens": pa.array(row["sizes"], pa.int64()),
+                    "n_tokens": pa.array(sizes),
                     "n_known": pa.array(np.add.reduceat((n > 0).astype(np.int64), first)),
                     "base_score": pa.array(np.add.reduceat(np.log10((n + 1) / n_all), first)),
                 })
