@@ -33,13 +33,15 @@ LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 END = ""
 #: Counts above this are trusted as they are.
 MOST_DISCOUNTED = 5
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 6 << 20
 #: Pairs in a part of the model, and pairs of one first word that stay together.
-PART_TOKENS, PIECE_TOKENS = 4_000_000, 500_000
+PART_TOKENS, PIECE_TOKENS = 2_000_000, 500_000
 
 BLOCK = "block long, doc_ids array<long>, learn array<boolean>, sizes binary, tokens binary"
 PAIRS = "part long, firsts binary, seconds binary, n binary"
-TEXTS = "block long, text int, doc_id long, learned boolean, n_tokens long, n_known long, base_score double"
+ASKED = "part long, block long, firsts binary, seconds binary, texts binary"
+ANSWERS = "of_block long, texts binary, scores binary"
+TEXTS = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -286,22 +288,20 @@ def backoff_weights(pairs: DataFrame, words: WordCounts, factors: np.ndarray, n_
 
 
 def _describe(words: WordCounts):
-    """Token counts and add-one score of each text."""
+    """Token counts, add-one score and score of each text."""
     n_all = words.n_tokens + words.n_words + 1
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(len(batch)):
-                row = batch.slice(at, 1).to_pylist()[0]
-                n, sizes = words.counts[words.step(unpack(row["numbers"]))][unpack(row["tokens"])], unpack(row["sizes"])
-                first = np.cumsum(sizes) - sizes
-                yield pa.record_batch({
-                    "block": pa.array([row["block"]] * len(first), pa.int64()), "text": pa.array(range(len(first)), pa.int32()),
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "learned": pa.array(row["learn"], pa.bool_()),
-                    "n_tokens": pa.array(sizes),
-                    "n_known": pa.array(np.add.reduceat((n > 0).astype(np.int64), first)),
-                    "base_score": pa.array(np.add.reduceat(np.log10((n + 1) / n_all), first)),
-                })
+    def describe(block: pa.Table, answers: pa.Table) -> pa.Table:
+        (row,) = block.to_pylist()
+        n, sizes = words.counts[words.step(unpack(row["numbers"]))][unpack(row["tokens"])], unpack(row["sizes"])
+        first, score = np.cumsum(sizes) - sizes, np.zeros(len(sizes))
+        for texts, scores in zip(answers.column("texts"), answers.column("scores"), strict=True):
+            score[unpack(texts.as_py())] += np.frombuffer(scores.as_py())
+        return pa.table({
+            "doc_id": pa.array(row["doc_ids"], pa.int64()), "learned": pa.array(row["learn"], pa.bool_()),
+            "n_tokens": pa.array(sizes), "n_known": pa.array(np.add.reduceat((n > 0).astype(np.int64), first)),
+            "base_score": pa.array(np.add.reduceat(np.log10((n + 1) / n_all), first)), "score": pa.array(score),
+        })
 
     return describe
 
@@ -323,9 +323,6 @@ def _ask(words: WordCounts, n_parts: int):
     return ask
 
 
-ASKED = "part long, block long, firsts binary, seconds binary, texts binary"
-
-
 def _answer(words: WordCounts, factors: np.ndarray):
     """The logarithms of one part's pairs, summed for each text."""
     logs = np.log10(words.probabilities)
@@ -350,15 +347,9 @@ def _answer(words: WordCounts, factors: np.ndarray):
             context[first[context] != firsts] = len(first) - 1
             seen = (known[at] == keys) & (first[context] == firsts)
             score = np.where(seen, np.log10(n[at] / total[context]), backoff[context] + logs[words.step(seconds)])
-            sums, many = np.bincount(texts, score), np.bincount(texts)
-            text = np.flatnonzero(many)
-            found.append(pa.table({
-                "block": pa.array([block.as_py()] * len(text), pa.int64()), "text": pa.array(text, pa.int32()),
-                "score": pa.array(sums[text]),
-            }))
-        return pa.concat_tables(found) if found else pa.schema(
-            [("block", pa.int64()), ("text", pa.int32()), ("score", pa.float64())]
-        ).empty_table()
+            text = np.flatnonzero(np.bincount(texts))
+            found.append({"of_block": block.as_py(), "texts": pack(text), "scores": np.bincount(texts, score)[text].tobytes()})
+        return pa.Table.from_batches([_arrow(found, ANSWERS)])
 
     return answer
 
@@ -385,10 +376,7 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     model = stage(pairs.join(backoff_weights(pairs, words, factors, n_parts), "part"), "pair-model")
 
     asked = numbered.mapInArrow(_ask(words, n_parts), ASKED)
-    summed = asked.groupBy("part").cogroup(model.groupBy("part")).applyInArrow(
-        _answer(words, factors), "block long, text int, score double"
-    )
-    scores = summed.groupBy("block", "text").agg(F.sum("score").alias("score"))
-    return numbered.mapInArrow(_describe(words), TEXTS).join(scores, ["block", "text"]).select(
+    answers = asked.groupBy("part").cogroup(model.groupBy("part")).applyInArrow(_answer(words, factors), ANSWERS)
+    return numbered.groupBy("block").cogroup(answers.groupBy("of_block")).applyInArrow(_describe(words), TEXTS).select(
         "doc_id", "learned", "n_tokens", "n_known", F.lit(words.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
