@@ -2,9 +2,10 @@
 
 A reading is late for a window once the watermark -- the largest event time
 among valid readings that arrived strictly earlier, minus the delay -- has
-reached the window's end.  The window minima and jumps run as streams that emit
-each window when it closes; called again with the same ``run_folder``, they go
-on where they stopped.  The other jobs replay the whole table as a batch.
+reached the window's end.  The jobs with a ``run_folder`` are streams that emit
+each result once, when no later reading can change it; called again with the
+same folder, they go on where they stopped.  The other jobs replay the whole
+table as a batch.
 """
 
 from __future__ import annotations
@@ -18,11 +19,17 @@ from rillet.operators.lateness import arrival_watermark, closed_windows
 from rillet.plans.common import read_table
 from rillet.session import run_dir, stage
 from rillet.sources.readings import valid_readings, valid_value, with_event_time
-from rillet.sources.tables import stream_table
+from rillet.sources.tables import path_exists, stream_folder, stream_table
+from rillet.streaming.arrivals import keep_on_time
 from rillet.streaming.closing import emit_closed_windows, emitted_windows
+from rillet.streaming.in_order import ReadingsInOrder, RiseAlerts, ValueChanges, emit_in_order, emitted_in_order
 from rillet.streaming.jobs import run_until_drained
 
 
+ON_TIME = "info string, ts timestamp, seq long, value double"
+_BESIDES_MIN = ("n", "max_value", "value_sum")
+
+
 def _with_watermark(spark: SparkSession, base: str) -> DataFrame:
     """Valid readings with ``wm_us``, the watermark base when each arrived."""
     typed = with_event_time(read_table(spark, base, "readings").select(
@@ -50,18 +57,18 @@ def closing_windows(spark: SparkSession, base: str, name: str, delay: str, run_f
 
 def watermark_periodic_min(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
     """Sliding minimum under a watermark one second behind the largest time seen."""
-    return closing_windows(spark, base, "watermark_periodic_min", "1 second", run_folder).drop("max_value")
+    return closing_windows(spark, base, "watermark_periodic_min", "1 second", run_folder).drop(*_BESIDES_MIN)
 
 
 def watermark_bounded_min(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
     """Sliding minimum tolerating eight seconds of disorder."""
-    return closing_windows(spark, base, "watermark_bounded_min", "8 seconds", run_folder).drop("max_value")
+    return closing_windows(spark, base, "watermark_bounded_min", "8 seconds", run_folder).drop(*_BESIDES_MIN)
 
 
-def window_stats_late(spark: SparkSession, base: str, delay: str = "8 seconds") -> DataFrame:
+def window_stats_late(spark: SparkSession, base: str, run_folder: str | None = None, delay: str = "8 seconds") -> DataFrame:
     """Count, minimum, maximum, sum and mean of the readings each window still accepted."""
-    rows = _with_watermark(spark, base).withColumn("_closed", closed_windows(delay=delay))
-    return windows.window_stats(rows, skip="_closed")
+    found = closing_windows(spark, base, "window_stats_late", delay, run_folder)
+    return found.withColumn("value_avg", F.col("value_sum") / F.col("n"))
 
 
 def window_corrections(spark: SparkSession, base: str, delay: str = "8 seconds") -> DataFrame:
@@ -87,14 +94,54 @@ def jump_detect_stream(spark: SparkSession, base: str, run_folder: str | None =
                        threshold: float = 5.0, delay: str = "8 seconds") -> DataFrame:
     """Windows whose accepted readings range over more than ``threshold``."""
     jumps = F.col("max_value") - F.col("min_value") > F.lit(float(threshold))
-    return closing_windows(spark, base, "jump_detect_stream", delay, run_folder, jumps)
+    return closing_windows(spark, base, "jump_detect_stream", delay, run_folder, jumps).drop("n", "value_sum")
+
+
+def on_time_in_order(spark: SparkSession, base: str, name: str, rule: ReadingsInOrder, delay: str,
+                     run_folder: str | None) -> DataFrame:
+    """Stream the readings, without late ones, through a rule that sees each sensor's in order of event time."""
+    folder = run_folder or run_dir(spark, name)
+    readings = valid_readings(stream_table(spark, base, "readings"), keep=("arrived",))
+    run_until_drained(keep_on_time(readings, folder, delay), f"{folder}/checkpoint-arrivals")
+    if path_exists(spark, f"{folder}/on_time"):
+        emit_in_order(stream_folder(spark, f"{folder}/on_time", ON_TIME), rule, folder, delay)
+    return emitted_in_order(spark, rule, folder)
 
 
-def rise_alert_stream(spark: SparkSession, base: str, delay: str = "8 seconds") -> DataFrame:
-    """Rise alerts over the readings a stream with an 8 s watermark keeps."""
-    d_us = interval_micros(delay)
-    rows = _with_watermark(spark, base)
-    kept = rows.where(
-        F.col("wm_us").isNull() | (F.unix_micros("ts") > F.col("wm_us") - F.lit(d_us))
+def rise_alert_stream(spark: SparkSession, base: str, run_folder: str | None = None, delay: str = "8 seconds") -> DataFrame:
+    """Rise alerts over the readings a stream with an 8 s watermark keeps, each emitted once."""
+    return on_time_in_order(spark, base, "rise_alert_stream", RiseAlerts(), delay, run_folder)
+
+
+def value_change_stream(spark: SparkSession, base: str, run_folder: str | None = None, delay: str = "8 seconds") -> DataFrame:
+    """Each reading labelled against its sensor's previous one, once no earlier reading can still come."""
+    return on_time_in_order(spark, base, "value_change_stream", ValueChanges(), delay, run_folder)
+
+
+def rise_alert_live(spark: SparkSession, base: str, run_folder: str | None = None, micro_batch: Column | None = None,
+                    delay: str = "8 seconds") -> DataFrame:
+    """Alerts raised live, in micro-batches with a stop after each, beside those of the whole table at once.
+
+    ``micro_batch`` gives the number of a reading's micro-batch, by default the day
+    on which it arrived.  ``found_in`` says whether an alert was found ``live``, in
+    ``batch`` or in ``both``: late readings make the difference.
+    """
+    folder = run_folder or run_dir(spark, "rise_alert_live")
+    if not path_exists(spark, f"{folder}/readings/_SUCCESS"):
+        number = F.unix_date(F.to_date("arrived")) if micro_batch is None else micro_batch
+        valid = valid_readings(read_table(spark, base, "readings"), keep=("arrived",))
+        valid.withColumn("micro_batch", number.cast("long")).write.mode("overwrite").partitionBy("micro_batch").parquet(
+            f"{folder}/readings"
+        )
+    readings = spark.read.schema(f"{ON_TIME}, micro_batch long").parquet(f"{folder}/readings")
+    for row in readings.select("micro_batch").distinct().orderBy("micro_batch").collect():
+        arrived = f"{folder}/arrived/{row['micro_batch']}"
+        if not path_exists(spark, f"{arrived}/_SUCCESS"):
+            readings.where(F.col("micro_batch") == row["micro_batch"]).drop("micro_batch").write.mode("overwrite").parquet(arrived)
+        emit_in_order(stream_folder(spark, f"{folder}/arrived", ON_TIME), RiseAlerts(), folder, delay)
+    live = emitted_in_order(spark, RiseAlerts(), folder).withColumn("live", F.lit(True))
+    whole = trends.rise_alert(readings.drop("micro_batch")).withColumn("whole", F.lit(True))
+    found_in = F.when(F.col("whole").isNull(), "live").when(F.col("live").isNull(), "batch").otherwise("both")
+    return live.join(whole, ["info", "armed_at", "fired_at", "message"], "full").select(
+        "info", "armed_at", "fired_at", "message", found_in.alias("found_in")
     )
-    return trends.rise_alert(kept.select("seq", "info", "ts", "value"))

@@ -192,6 +192,11 @@ _KEPT = f"""{_WATERMARKED.replace('valid AS (SELECT * FROM marked WHERE ok)',
 valid AS (SELECT * FROM kept WHERE wm IS NULL OR epoch_us(ts) > wm - 8000000)"""
 
 RISE_ALERT_STREAM = _rise_alert(_KEPT, "ts, seq", 5_000_000)
+VALUE_CHANGE_STREAM = f"""WITH {_KEPT},
+compared AS (SELECT seq, info, ts, value,
+                    coalesce(lag(value) OVER (PARTITION BY info ORDER BY ts, seq), 0.0) AS prev_value FROM valid)
+SELECT *, CASE WHEN value > prev_value THEN 'rise' WHEN value < prev_value THEN 'fall' ELSE 'flat' END AS change
+FROM compared"""
 
 # Distinct shift-log lines, one trailing carriage return removed.
 _LINES = """lines AS (

@@ -48,3 +48,8 @@ def stream_table(
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+
+
+def stream_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All parquet files below ``path`` as a file stream; what is new is one micro-batch."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)

@@ -2,13 +2,13 @@
 
 The watermark trails the largest event time among the readings that arrived
 before the current instant.  Each micro-batch adds its readings to the windows
-still open, and writes those that no later reading can enter as closed.  What
-the next micro-batch needs is written beside them under the batch's number: the
-open windows, and the largest event times at and before the last instant.  So
+still open, and writes those that no later reading can enter as closed.  The open
+windows are written beside them under the batch's number, for the next one.  So
 state is as large as the open windows, a batch run again replaces only its own
 output, and readings of one instant may fall into two batches.
 
-Files must come in the order in which their readings arrived.
+Files must come in the order in which their readings arrived (see
+:mod:`rillet.streaming.arrivals`).
 """
 
 from __future__ import annotations
@@ -18,15 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rillet.functions.time import interval_micros
-from rillet.operators.lateness import arrival_watermark, closed_windows
+from rillet.operators.lateness import closed_windows
 from rillet.operators.windows import window_agg
 from rillet.sources.tables import path_exists
+from rillet.streaming.arrivals import batch_arrivals
 
 _WINDOW = ["info", "window_start", "window_end"]
-_SCHEMA = (
-    "info string, window_start timestamp, window_end timestamp, min_value double, max_value double, "
-    "batch int, closed int"
+#: What is known of each window.
+MEASURES = {
+    "n": ("count", "value"), "min_value": ("min", "value"), "max_value": ("max", "value"), "value_sum": ("sum", "value"),
+}
+_OPEN = (
+    "info string, window_start timestamp, window_end timestamp, n long, min_value double, max_value double, value_sum double"
 )
+_SCHEMA = f"{_OPEN}, batch int, closed int"
 
 
 def _windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,46 +41,38 @@ def _windows(spark: SparkSession, folder: str) -> DataFrame:
 def emit_closed_windows(
     readings: DataFrame, folder: str, delay: str, wanted: Column | None = None
 ) -> DataStreamWriter:
-    """Write the least and largest value of each sensor's windows to ``folder``.
+    """Write count, least and largest value and sum of each sensor's windows to ``folder``.
 
     ``readings`` is a stream of valid readings with ``info``, ``ts``, ``value``
     and ``arrived``.  Of the closed windows only those that meet ``wanted`` are
     written.
     """
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = batch.select("info", "ts", "value", "arrived")
-        if batch_id:
-            times = spark.read.parquet(f"{folder}/times/batch={batch_id - 1}")
-            seen = seen.unionByName(times.select("ts", "arrived"), allowMissingColumns=True)
-        last = seen.agg(F.unix_micros(F.max("arrived"))).first()[0]
-        at_last = F.unix_micros("arrived").eqNullSafe(F.lit(last).cast("long"))
-        times_path = f"{folder}/times/batch={batch_id}"
-        seen.groupBy(at_last.alias("at_last")).agg(
-            F.max("arrived").alias("arrived"), F.max("ts").alias("ts")
-        ).write.mode("overwrite").parquet(times_path)
-        reached = spark.read.parquet(times_path).where("not at_last").select(F.unix_micros("ts")).first()
-
-        timed = arrival_watermark(seen, F.lit(True)).where(F.col("value").isNotNull())
-        windows = window_agg(
-            timed.withColumn("_closed", closed_windows(delay=delay)),
-            {"min_value": ("min", "value"), "max_value": ("max", "value")},
-            skip="_closed",
-        )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        timed, reached = batch_arrivals(batch, batch_id, folder)
+        windows = window_agg(timed.withColumn("_closed", closed_windows(delay=delay)), MEASURES, skip="_closed")
         if batch_id:
-            still_open = _windows(spark, folder).where((F.col("batch") == batch_id - 1) & (F.col("closed") == 0))
-            windows = windows.unionByName(still_open.drop("batch", "closed")).groupBy(*_WINDOW).agg(
-                F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")
+            before = batch.sparkSession.read.schema(f"{_OPEN}, closed int").parquet(f"{folder}/windows/batch={batch_id - 1}")
+            still_open = before.where("closed = 0").drop("closed")
+            windows = windows.unionByName(still_open).groupBy(*_WINDOW).agg(
+                *[F.sum(name).alias(name) if kind in ("count", "sum") else getattr(F, kind)(name).alias(name)
+                  for name, (kind, _) in MEASURES.items()]
             )
         closed = F.lit(False)
-        if reached:
-            closed = F.unix_micros("window_end") <= F.lit(reached[0] - interval_micros(delay))
+        if reached is not None:
+            closed = F.unix_micros("window_end") <= F.lit(reached - interval_micros(delay))
         kept = ~closed | (F.lit(True) if wanted is None else wanted)
         windows.where(kept).withColumn("closed", closed.cast("int")).write.mode("overwrite").partitionBy(
             "closed"
         ).parquet(f"{folder}/windows/batch={batch_id}")
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        seen = batch.select("info", "ts", "value", "arrived").persist()
+        try:
+            write(seen, batch_id)
+        finally:
+            seen.unpersist()
+
     return readings.writeStream.foreachBatch(add)
 
 
