@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.time import interval_micros
@@ -194,6 +194,30 @@ def jump_detect(df: DataFrame, threshold: float = 5.0, key: str = "info", size:
     return ranges.where(F.col("max_value") - F.col("min_value") > F.lit(float(threshold)))
 
 
+def jump_onset(df: DataFrame, threshold: float = 5.0, size: str = "15 seconds", slide: str = "5 seconds") -> DataFrame:
+    """For each window that jumps, the reading at which its value range first exceeds ``threshold``.
+
+    Output: ``info, window_start, window_end, seq, ts, value`` and the smallest and
+    largest value up to that reading.  Only readings of windows that jump are put in
+    order; ``size`` must be a multiple of ``slide``.
+    """
+    size_us, slide_us = _sizes(size, slide)
+    if size_us % slide_us:
+        raise ValueError("size must be a multiple of slide")
+    first = floor_div(F.unix_micros("window_start"), slide_us)
+    panes = jump_detect(df, threshold, size=size, slide=slide).select(
+        "info", "window_start", "window_end", F.explode(F.sequence(first, first + F.lit(size_us // slide_us - 1))).alias("_pane")
+    )
+    so_far = Window.partitionBy("info", "window_start").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    rows = df.withColumn("_pane", floor_div(F.unix_micros("ts"), slide_us)).join(panes, ["info", "_pane"])
+    ranges = rows.withColumns({"min_value": F.min("value").over(so_far), "max_value": F.max("value").over(so_far)})
+    beyond = ranges.where(F.col("max_value") - F.col("min_value") > F.lit(float(threshold)))
+    onset = F.min_by(F.struct("seq", "ts", "value", "min_value", "max_value"), F.struct("ts", "seq"))
+    return beyond.groupBy("info", "window_start", "window_end").agg(onset.alias("_onset")).select(
+        "info", "window_start", "window_end", "_onset.*"
+    )
+
+
 def distinct_per_window(df: DataFrame, counted: str = "info", size: str = "1 hour",
                         ts: str = "ts", rsd: float = 0.01) -> DataFrame:
     """Approximate distinct ``counted`` values per tumbling window (HyperLogLog++).

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.records import record_line
 from rillet.functions.time import event_time
-from rillet.operators import keyed, trends, windows
+from rillet.operators import episodes, keyed, rolling, trends, windows
 from rillet.operators.dedup import first_deliveries
 from rillet.operators.sessions import sessions
 from rillet.plans.common import read_table, save_lines, save_split, save_table
@@ -149,3 +149,18 @@ def text_sink(spark: SparkSession, base: str, writers: int | None = None) -> Dat
     """Every reading written as a ``DataReading(...)`` text line."""
     path = save_lines(spark, _readings(spark, base), record_line(), "readings-text", writers=writers)
     return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
+
+
+def jump_episodes(spark: SparkSession, base: str, threshold: float = 5.0, horizon: str = "15 seconds") -> DataFrame:
+    """Sudden jumps, as passing spikes or lasting shifts by whether the value returns within ``horizon``."""
+    return episodes.jump_episodes(_valid(spark, base), threshold, horizon)
+
+
+def jump_onset(spark: SparkSession, base: str, threshold: float = 5.0) -> DataFrame:
+    """For each sensor window that jumps, the reading at which its range first exceeds ``threshold``."""
+    return windows.jump_onset(_valid(spark, base), threshold)
+
+
+def day_range(spark: SparkSession, base: str, size: str = "24 hours", slide: str = "1 minute") -> DataFrame:
+    """Rolling low and high of each sensor, with the time each was first reached."""
+    return rolling.rolling_range(_valid(spark, base), size, slide)

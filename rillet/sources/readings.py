@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from rillet.functions.records import is_header, with_reading_fields
+from rillet.functions.text import strip_bom, strip_cr
 from rillet.functions.time import event_time
 
 READINGS_SCHEMA = "seq bigint, time string, info string, ID string, value double, ts timestamp"
@@ -98,16 +99,18 @@ def readings_from_events(events: DataFrame) -> DataFrame:
     )
 
 
-def parse_reading_lines(lines: DataFrame) -> DataFrame:
+def parse_reading_lines(lines: DataFrame, clean: bool = True) -> DataFrame:
     """Classify and parse reading-file lines ``(file, line_no, line)``.
 
+    ``clean`` first drops a byte-order mark and a carriage return from each line.
+
     Adds ``status``: ``reading`` for a well-formed line (four fields, numeric
     value), ``empty`` and ``header`` for lines that carry no reading, and
     ``malformed`` for everything else.  Parsed fields and ``ts`` are filled for
     readings.
     """
     return (
-        with_reading_fields(lines, "line")
+        with_reading_fields(lines, "line", from_file=clean)
         .withColumn(
             "status",
             F.when(F.col("_p.empty"), F.lit("empty"))
@@ -144,3 +147,14 @@ def reading_file_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     bad = parsed.where(F.col("status") == "malformed").select("file", "line_no", "line")
     return good, bad
+
+
+def parse_reading_files(lines: DataFrame) -> DataFrame:
+    """As :func:`parse_reading_lines`, for the lines of :func:`rillet.sources.text.read_text_files`.
+
+    Each invalid UTF-8 sequence becomes U+FFFD.  A byte-order mark is dropped at the
+    start of a file only.
+    """
+    text = strip_cr(F.make_valid_utf8("line"))
+    text = F.when(F.col("line_no") == 1, strip_bom(text)).otherwise(text)
+    return parse_reading_lines(lines.withColumn("line", text), clean=False)

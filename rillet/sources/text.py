@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.text import strip_cr
@@ -11,22 +11,22 @@ LINES_SCHEMA = "file string, line_no int, line string"
 
 
 def read_text_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Lines of the text files under ``path`` with their file and 1-based number.
+    """Lines of the text files under ``path``: ``file``, ``line_no`` from 1, and ``line``.
 
-    Files are split on LF only, so a CR before the LF stays in the line (a
-    lone CR never breaks a line).  Each file is read whole by one task, which
-    keeps line numbers exact; files are uploads of bounded size.
+    Files are split on LF only, so a CR before the LF stays in the line (a lone CR
+    never breaks a line).  Large files are read in byte ranges by several tasks; a
+    range's first line number follows from the numbers of lines in the ranges
+    before it, which are counted first.
     """
-    whole = spark.read.options(**options).text(path, wholetext=True)
-    body = F.regexp_replace("value", r"\n\z", "")
-    return (
-        whole.where(F.col("value") != "")
-        .select(
-            F.input_file_name().alias("file"),
-            F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
-        )
-        .select("file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    lines = spark.read.options(**options).text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"),
     )
+    before = Window.partitionBy("file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = lines.groupBy("file", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    offsets = ranges.select("file", "_start", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    # A range's lines have consecutive identifiers, as one task reads them in order.
+    return lines.join(offsets, ["file", "_start"]).select("file", (F.col("_id") + F.col("_offset")).alias("line_no"), "line")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

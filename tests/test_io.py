@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rillet.sinks.kafka import check_topics, kafka_write_options, text_frames
 from rillet.sinks.keyed_table import KeyedTable
+from rillet.plans import file_jobs
 from rillet.sinks.text import read_lines, write_lines
 from rillet.sources.kafka import kafka_read_options
 from rillet.sources.readings import reading_file_rows
@@ -34,6 +35,44 @@ def test_read_text_files_numbers_lines(spark, tmp_path):
         ("a.txt", 3), ("b.txt", 3)]
 
 
+def test_lines_are_numbered_across_byte_ranges(spark, tmp_path):
+    """Files cut into small ranges, in the middle of lines and characters."""
+    contents = {
+        "long": b"".join(b"%d \xe6\xb1\x87,\r\n" % i * (i % 3 + 1) for i in range(900)) + b"no line end", "empty": b"",
+        "blank": b"\n\n\r\n", "one line": b'"' * 5000 + b"\n", "lone cr": b"a\rb\nc",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700b")
+        spark.conf.set("spark.sql.files.openCostInBytes", "100b")
+        lines = read_text_files(spark, str(tmp_path))
+        found = {(row["file"].rsplit("/", 1)[1].replace("%20", " "), row["line_no"]): row["line"].encode() for row in lines.collect()}
+        assert lines.rdd.getNumPartitions() > 5
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    expected = {}
+    for name, content in contents.items():
+        split = content.split(b"\n")
+        expected |= {(name, k): line for k, line in enumerate(split[:-1] if split[-1] == b"" else split, 1)}
+    assert found == expected
+
+
+def test_reading_files_of_a_folder(spark, tmp_path):
+    """Made-up upload: a mark at the start of a file and of a later line, bad bytes, quotes and malformed lines."""
+    (tmp_path / "1.csv").write_bytes(
+        '\ufefftime, info, ID, value\r\n"2026-2-3", "泵, 1", "vdc", 1.5\r\n\n\ufeff1000, p, q, 2\n'.encode()
+        + b'5, "a\xe6\xb1b\rc", "m\xff", -3e1\r\r\n1, 2, 3\n5, "open, x, 1\n1769904022701, "p", "m", NaN'
+    )
+    found = {row["line_no"]: tuple(row)[2:6] for row in file_jobs.reading_files(spark, str(tmp_path)).collect()}
+    assert found.pop(8)[:3] == ("1769904022701", "p", "m")
+    assert found == {
+        2: ("2026-2-3", "泵, 1", "vdc", 1.5), 4: ("\ufeff1000", "p", "q", 2.0), 5: ("5", "a\ufffdb\rc", "m\ufffd", -30.0),
+    }
+
+
 def test_kafka_options_and_topics(spark):
     opts = kafka_read_options("host:9092", "plant.readings.raw")
     assert opts["subscribe"] == "plant.readings.raw" and opts["startingOffsets"] == "earliest"
