@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rillet.llm.tables import small_batches
+from rillet.llm.words import number_words, text_pieces
 
 SEQUENCE_TOKENS = 4096
 GROUP_DOCUMENTS = 2000
+#: Texts of so many bytes are tokenized at a time.
+TEXT_BYTES = 4 << 20
 #: A sequence filled less than this is taken apart.
 LEAST_FILL = 0.97
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -37,13 +39,12 @@ _UNPRINTED = dict(zip([*range(0x80, 0xA1), 0xAD], range(256 + 34, 256 + 68), str
 
 
 class WordCache:
-    """Token ids of texts, from the ids of their words.
+    """Token ids of words.
 
-    For byte-level tokenizers that ignore case and drop white space, so that no
-    token reaches across it.  Each new word is tokenized once, and words of lower
-    case letters skip the tokenizer's normalization, which changes nothing in
-    them.  Beyond ``most_words`` only those asked for again since the last time are
-    kept, which bounds the cache's memory.
+    For byte-level tokenizers that ignore case.  Each new word is tokenized once,
+    and words of letters skip the tokenizer's normalization, which changes nothing
+    in them but their case.  Beyond ``most_words`` only those asked for again since
+    the last time are kept, which bounds the cache's memory.
     """
 
     def __init__(self, tokenizer: Tokenizer, most_words: int = 300_000):
@@ -54,65 +55,79 @@ class WordCache:
         self.ids = np.zeros(0, np.uint32)
 
     def _tokenize(self, word: bytes) -> list[int]:
+        if word.isalpha():
+            return [token.id for token in self.model.tokenize(word.lower().decode())]
         text = word.decode()
         # a capital sigma or dotted I becomes something else within a word than alone
         if text.isalpha() and "Σ" not in text and "İ" not in text and is_normalized("NFC", text):
-            plain = text.lower()
-            if not word.isascii():
-                plain = plain.encode().decode("latin-1").translate(_UNPRINTED)
+            plain = text.lower().encode().decode("latin-1").translate(_UNPRINTED)
             return [token.id for token in self.model.tokenize(plain)]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _keep(self, words: list[bytes]) -> None:
-        """Forget all other words."""
-        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        sizes = self.ends[at + 1] - self.ends[at]
-        self.ids = self._gather(words)
-        self.ends = np.concatenate((np.zeros(1, np.int64), np.cumsum(sizes)))
-        self.places = dict(zip(words, range(len(words)), strict=True))
-
-    def _learn(self, words: list[bytes]) -> None:
-        found = [self._tokenize(word) for word in words]
+    def _add(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
         self.places.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words)), strict=True))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.ends = np.concatenate((self.ends, np.cumsum(sizes) + self.ends[-1]))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())))
+        self.ids = np.concatenate((self.ids, ids))
 
-    @staticmethod
-    def _split(text: str) -> list[bytes]:
-        data = text.encode("utf-8", "replace")
-        if b"<|" in data or len(data) < 4:
-            # in special tokens such as <|endoftext|> case matters
-            return data.split()
-        letters = np.frombuffer(data.lower(), np.uint8)
-        # a comma or full stop between a letter and a space or line break is a token of its own
-        mark, before, after = letters[2:-1], letters[1:-2], letters[3:]
-        latin = (letters[:-3] == 0xC3) & (before != 0x97) & (before != 0xB7)
-        apart = ((mark == 44) | (mark == 46)) & ((after == 32) | (after == 10)) & (
-            (before >= 97) & (before <= 122) | (before >= 128) & latin
-        )
-        return np.insert(letters, np.flatnonzero(apart) + 2, 32).tobytes().split()
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        split = [self._split(text) for text in texts]
+    def spans(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word's ids begin in ``ids``, and how many it has; valid until the next call."""
         if len(self.places) > self.most_words:
-            self._keep(list(self.again))
-            self.again = set()
-        words = set(chain.from_iterable(split))
-        new = words.difference(self.places)
-        self.again |= words - new
-        if new:
-            self._learn(list(new))
-        return [self._gather(words) for words in split]
-
-    def _gather(self, words: list[bytes]) -> np.ndarray:
+            kept = list(self.again)
+            begin, sizes = self._find(kept)
+            ids = gather(self.ids, begin, sizes)
+            self.places, self.again, self.ends, self.ids = {}, set(), self.ends[:1], self.ids[:0]
+            self._add(kept, ids, sizes)
+        new = [word for word in words if word not in self.places]
+        if len(new) < len(words):
+            self.again.update(set(words).difference(new))
+        found = [self._tokenize(word) for word in new]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self._add(new, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()), sizes)
+        return self._find(words)
+
+    def _find(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        begin = self.ends[at]
-        size = self.ends[at + 1] - begin
-        end = np.cumsum(size)
-        total = int(end[-1]) if len(end) else 0
-        return self.ids[np.arange(total) + np.repeat(begin - end + size, size)]
+        return self.ends[at], self.ends[at + 1] - self.ends[at]
+
+
+def gather(values: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Runs of ``values``, one after the other."""
+    ends = np.cumsum(sizes)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + sizes, sizes)]
+
+
+def split_marks(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with a space before commas and full stops that are tokens of their own.
+
+    Such a mark lies between a letter and a space or line break.
+    """
+    texts = texts.cast(pa.large_string()).take(pa.array(np.arange(len(texts))))
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[: len(texts) + 1]
+    data = np.frombuffer((texts.buffers()[2] or pa.py_buffer(b"")).to_pybytes().lower(), np.uint8)
+    marks = np.flatnonzero((data == 44) | (data == 46))
+    start, end = (ends[np.searchsorted(ends, marks, "right") + k] for k in (-1, 0))
+    marks = marks[(marks >= start + 2) & (marks + 1 < end)]
+    two_before, before, after = (data[marks + k] for k in (-2, -1, 1))
+    latin = (before >= 128) & (two_before == 0xC3) & (before != 0x97) & (before != 0xB7)
+    marks = marks[((after == 32) | (after == 10)) & ((before >= 97) & (before <= 122) | latin)]
+    moved = ends + np.searchsorted(marks, ends)
+    return pa.LargeStringArray.from_buffers(
+        len(texts), pa.py_buffer(moved), pa.py_buffer(np.insert(data, marks, 32))
+    )
+
+
+def encode_texts(texts: pa.Array, cache: WordCache, end_id: int) -> pa.Array:
+    """Each text's token ids and ``end_id`` as bytes; white space must be no token."""
+    numbers, sizes, words = number_words(texts, bytes(range(256)))
+    begin, lengths = cache.spans(words.cast(pa.large_binary()).to_pylist())
+    # the end of a text is one more word, whose id lies behind those of the cache
+    begin, lengths = np.append(begin, len(cache.ids)), np.append(lengths, 1)
+    text_ends = np.cumsum(sizes)
+    numbers = np.insert(numbers, text_ends, len(words))
+    ids = gather(np.append(cache.ids, np.uint32(end_id)), begin[numbers], lengths[numbers])
+    n_ids = np.append(0, np.cumsum(lengths[numbers]))[np.append(0, text_ends + np.arange(1, len(sizes) + 1))]
+    data = pa.py_buffer(ids.astype("<u4"))
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(4 * n_ids), data]).cast(pa.binary())
 
 
 @lru_cache(maxsize=2)
@@ -130,10 +145,14 @@ def tokenize_documents(df: DataFrame, tokenizer_json: str, end_id: int) -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = _word_cache(shared.value)
-        for batch in small_batches(batches):
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            ids = [np.append(x, end_id).astype("<u4").tobytes() for x in cache.encode(texts)]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+        for batch in text_pieces(batches, TEXT_BYTES):
+            # in special tokens such as <|endoftext|> case matters
+            special = pc.fill_null(pc.match_substring(batch.column("text"), "<|"), False)
+            for part, split in ((pc.invert(special), split_marks), (special, lambda texts: texts)):
+                rows = batch.filter(part)
+                if len(rows):
+                    ids = encode_texts(split(pc.fill_null(rows.column("text"), "")), cache, end_id)
+                    yield pa.record_batch([rows.column("doc_id"), ids], names=["doc_id", "ids"])
 
     return df.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
 
