@@ -91,7 +91,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``.  If an item is found at several places, the most similar and then
     the first one is given.  Null and wordless texts match nothing; an item with
-    fewer words than a shingle matches a document of just these words.
+    fewer words than a shingle matches a document of just these words.  Documents
+    without ``doc_id`` are not searched.
     """
     items = staged_side(
         benchmark.select("item_id", words_of(F.col("text")).alias("words"))

@@ -98,28 +98,46 @@ _CUES = {
     "email": 0, "mail": 0, "write": 0, "contact": 0,
     "ip": 1, "server": 1, "host": 1, "address": 1,
     "card": 2, "visa": 2, "mastercard": 2, "credit": 2,
-    "phone": 3, "call": 3, "tel": 3, "telephone": 3, "mobile": 3, "fax": 3, "number": 3,
+    "phone": 3, "call": 3, "tel": 3, "telephone": 3, "mobile": 3, "fax": 3,
 }
 _WRITTEN_EMAIL = re.compile(
     r"[A-Za-z0-9._%+-]+ ?(?:\(at\)|\[at\]| at |@) ?[A-Za-z0-9-]+(?: ?(?:\(dot\)|\[dot\]| dot |\.) ?[A-Za-z0-9-]+)+"
 )
+#: How addresses end whose signs are all written out, as in "jo at corp dot org"; other words may just be prose.
+_ENDINGS = frozenset("com org net edu gov info biz io eu uk de fr es ch nl ca au jp cn".split())
 _LOCAL_PHONE = re.compile(r"(?:\+|00)?(?:[0-9]{1,3}[ .-])?(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ .-][0-9]{2,5}){1,4}")
 _DATE = re.compile(r"(?:[0-9]{4}([-./ ])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-./ ])[0-9]{1,2}\2[0-9]{2,4})(?![0-9])")
 
 
+def _is_written_email(span: str) -> bool:
+    if not _WRITTEN_EMAIL.fullmatch(span):
+        return False
+    if "@" in span or "(" in span or "[" in span:
+        return True
+    return "dot" in span.lower() and span.rpartition(" ")[2].lower() in _ENDINGS
+
+
+def _cue(before: str) -> int:
+    """The kind that the last word before a span announces, or -1.  A number is a telephone's only if that is said."""
+    words = re.search(r"(?:([A-Za-z]+) )?([A-Za-z]+)[^A-Za-z]{0,3}\Z", before)
+    if not words:
+        return -1
+    word = words[2].lower()
+    return _CUES.get((words[1] or "").lower() if word == "number" else word, -1)
+
+
 def segment_features(text: str, start: int, end: int) -> list[float]:
     """Features of the whole span ``text[start:end]`` and of what stands around it."""
     span = text[start:end]
     n = sum(c.isdigit() for c in span)
-    before = re.search(r"([A-Za-z]+)[^A-Za-z]{0,3}\Z", text[max(0, start - 24) : start])
-    cue = _CUES.get(before[1].lower(), -1) if before else -1
+    cue = _cue(text[max(0, start - 24) : start])
     cut = (start > 0 and text[start - 1].isalnum() and span[0].isalnum()) or (
         end < len(text) and text[end].isalnum() and span[-1].isalnum()
     )
     number = n == len(span.replace(" ", "").replace("-", "")) and span[0].isdigit()
     return [
         1.0,
-        float(_WRITTEN_EMAIL.fullmatch(span) is not None and ("@" in span or "dot" in span.lower())),
+        float(_is_written_email(span)),
         float(_IP.fullmatch(span) is not None and _is_ip(span)),
         float(number and 13 <= n <= 19 and passes_luhn(_digits(span))),
         float(number and 13 <= n <= 19),
@@ -219,7 +237,8 @@ def invented_examples(count: int, seed: int) -> list[tuple[str, list[tuple[int,
             f"20{number(2)}-0{rng.randint(1, 9)}-1{number(1)}", f"{number(1)}.{number(2)}", f"{number(3)} {number(3)}",
             number(rng.randint(1, 12)), f"{number(2)}:{number(2)}", f"v{number(1)}.{number(1)}.{number(2)}",
             f"{number(5)}-{number(3)}", f"{word()} at {word()}", f"{word()}{number(4)}", f"${number(3)},{number(3)}",
-            number(16), f"{number(4)} {number(4)} {number(4)}", f"token = \"{number(12)}f{number(9)}\"",
+            number(16), f"{number(4)} {number(4)} {number(4)}", f"number {number(4)} {number(4)} {number(4)}",
+            f"{word()} at {word()} dot {word()}", f"token = \"{number(12)}f{number(9)}\"",
         ))
 
     examples = []

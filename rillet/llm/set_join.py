@@ -151,7 +151,8 @@ def join_similar_documents(documents: DataFrame, shingle_words: int = 5, percent
     at least ``percent`` hundredths.  ``component_id`` is the smallest document
     reachable by links, the document itself included.  A text with fewer words
     than a shingle is one shingle; null and blank texts have none and link with
-    nothing.  Rows that repeat a ``doc_id`` are kept.
+    nothing.  Rows that repeat a ``doc_id`` are kept.  Rows without one are not
+    compared: their ``component_id`` is null.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     described = stage(
@@ -164,7 +165,7 @@ def join_similar_documents(documents: DataFrame, shingle_words: int = 5, percent
     same = ["n", "set_a", "set_b"]
     # all documents of a set have its keys and bitmap, so any of them serves
     distinct = (
-        described.where("n > 0").groupBy(*same)
+        described.where("n > 0 and doc_id is not null").groupBy(*same)
         .agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"), F.first("bitmap").alias("bitmap"))
     )
     index = distinct.select("doc_id", "n", "bitmap", F.explode("keys").alias("key"))
@@ -181,7 +182,8 @@ def join_similar_documents(documents: DataFrame, shingle_words: int = 5, percent
     found = connected_components(links)
     first = distinct.select(*same, F.col("doc_id").alias("node")).join(found, "node", "left")
     first = first.select(*same, F.coalesce("component", "node").alias("component_id"))
+    component = F.coalesce("component_id", "doc_id")
     return (
         described.select("doc_id", *same).join(first, same, "left")
-        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+        .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
     )

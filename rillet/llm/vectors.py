@@ -162,13 +162,15 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame
     reachable by links, and ``kept`` marks the vector that stands for its
     component.  Vectors that are null, empty or zero, or hold null or non-finite
     numbers, link with nothing; so do vectors of different lengths.  Equal vectors
-    are compared once and counted as often as they occur.
+    are compared once and counted as often as they occur.  Rows without ``vec_id``
+    are not compared: they have no links and no component, and are kept.  Vectors
+    under one ``vec_id`` are one node, so each has the links of all of them.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     sound = F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
     ) & F.exists("embedding", lambda x: x != 0)
-    usable = rows.where(F.col("embedding").isNotNull() & sound)
+    usable = rows.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & sound)
     distinct = stage(
         usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors"
     )
@@ -194,10 +196,11 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame
             F.coalesce("component", "vec_id").alias("component_id"),
         )
     )
-    component = F.coalesce("component_id", "vec_id")
+    known = F.col("vec_id").isNotNull()
+    component = F.when(known, F.coalesce("component_id", "vec_id"))
     return rows.join(groups, "embedding", "left").select(
         "vec_id",
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.when(known, F.coalesce("n_links", F.lit(0))).otherwise(0).cast("long").alias("n_links"),
         component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"),
+        F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"),
     )

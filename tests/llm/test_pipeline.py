@@ -48,6 +48,15 @@ def test_copies_are_dropped_by_row(spark):
     assert len(found) == 4 and set(found) == {(1, a), (5, b), (7, c), (None, d)}
 
 
+def test_leaked_documents_without_number_are_dropped(spark, tmp_path):
+    item, other = (" ".join(f"{name}{k}" for k in range(30)) for name in "ab")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"before {item} after"), (None, other), (1, other), (1, item), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(row) for row in corpus_pipeline.drop_leaks(spark, docs, str(tmp_path)).collect()]
+    assert sorted(found, key=str) == [(1, other), (2, None), (None, other)]
+
+
 def test_empty_tables(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     empty.write.parquet(f"{tmp_path}/documents.parquet")

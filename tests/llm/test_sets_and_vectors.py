@@ -71,6 +71,17 @@ def test_similar_documents_of_no_rows_and_repeated_rows(spark):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == [(3, 2, 3)] + [(5, 2, 3)] * 3
 
 
+def test_rows_without_number_are_not_compared(spark):
+    text = " ".join(f"w{k}" for k in range(40))
+    rows = [(None, text, "", 0), (None, text + " more", "", 0), (3, text, "", 0), (2, text + " end", "", 0), (None, None, "", 0)]
+    found = set_join.join_similar_documents(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(map(str, map(tuple, found))) == ["(2, 37, 2)", "(3, 36, 2)", "(None, 0, None)", "(None, 36, None)", "(None, 37, None)"]
+    near = [(None, [1.0, 0.0]), (None, [1.0, 0.01]), (5, [1.0, 0.0]), (4, [1.0, 0.01]), (None, None)]
+    found = vectors.near_duplicates(spark.createDataFrame(near, "vec_id long, embedding array<float>")).collect()
+    expected = ["(4, 1, 4, True)", "(5, 1, 4, False)"] + ["(None, 0, None, True)"] * 3
+    assert sorted(map(str, map(tuple, found))) == expected
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(1000, 1100)] + [(3, 3)]

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -115,6 +116,24 @@ def test_formatted_conversations_read_back(spark):
     assert chat.format_conversations(df.limit(0)).count() == 0
 
 
+def test_ordinary_prose_is_left_alone():
+    """Sentences written for this test, with words and numbers that also occur in personal data."""
+    sentences = [
+        "Please look at the dot on the screen.", "She arrived at noon dot was how the telegram went.",
+        "Your order number 2024 0815 1234 has been shipped.", "Stand at the line, not at the dot above it.",
+        "Look at figure 3 dot 2 for details.", "The item at place 12 dot matters most.", "We met at ten and left at two.",
+        "The serial number is 5521 8890 1237.", "Part number 100-200-3000 is sold out.", "At the dot com peak, shares fell.",
+        "It costs 1 200 300 dollars at most.", "From 1914 to 1918 and from 1939 to 1945.", "Meet me at 10.30 on 2024-08-15.",
+        "Chapter 4 begins at page 120 and ends at page 260.", "The dot at the end is called a full stop.",
+        "Rows 1000 2000 3000 4000 were left at the dot mark.", "The polka dot dress hangs at the back.",
+    ]
+    weights = personal.trained_weights()
+    found = {text: personal.model_spans(text, personal.pattern_spans(text), weights) for text in sentences}
+    assert {text: spans for text, spans in found.items() if spans} == {}
+    for text in ("write jo at corp dot org now", "mail ann(at)corp(dot)museum", "phone number 212 555 0148 please"):
+        assert personal.model_spans(text, personal.pattern_spans(text), weights)
+
+
 def test_first_fit_decreasing_equals_a_plain_search():
     rng = np.random.default_rng(2)
     for n in (0, 1, 2, 7, 200):
@@ -135,10 +154,19 @@ def test_small_word_cache_gives_the_same_tokens():
     cache = packing.WordCache(tokenizer, most_words=4)
     texts = [f"often seen word{n % 7} and new{n}, often." for n in range(40)]
     for text in texts:
-        assert cache.encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        (ids,) = packing.encode_texts(packing.split_marks(pa.array([text])), cache, 2).to_pylist()
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
     assert len(cache.places) < 20
 
 
+def test_marks_at_the_ends_of_texts_keep_their_tokens():
+    tokenizer = Tokenizer.from_str(tokenizer_text())
+    texts = ["", ".", "a.", "a. b", " b", "é. x", "×. x", "a,\nb", "ab, ", "Éa. É, z", "汉. 汉, x", "1. 2, 3", "ab. ", ". a", "ﬁ, x"]
+    found = packing.encode_texts(packing.split_marks(pa.array(texts)), packing.WordCache(tokenizer), 2).to_pylist()
+    for text, ids in zip(texts, found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
 @pytest.mark.parametrize("group", [3, 2000])
 def test_packed_sequences_hold_every_token_once(spark, group):
     rng = random.Random(5)
