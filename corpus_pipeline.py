@@ -48,10 +48,11 @@ def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    found = leaks.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    leaked = staged_side(found.select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked-documents")
-    return docs.join(leaked, docs["doc_id"] == leaked["leaked_id"], "left_anti")
+    """Drop documents that hold a benchmark item, each judged by its own text."""
+    row_key = F.xxhash64("doc_id", "text")
+    found = leaks.find_leaks(docs.select(row_key.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    leaked = staged_side(found.select(F.col("doc_id").alias("leaked_key")).distinct(), "leaked-documents")
+    return docs.join(leaked, row_key == leaked["leaked_key"], "left_anti")
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
