@@ -51,9 +51,11 @@ _TEXT = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td",
 _SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 #: Elements that never hold main text.
 _ASIDE = {
-    "nav", "footer", "aside", "form", "button", "select", "noscript", "template", "dialog", "menu", "svg", "object",
+    "footer", "aside", "button", "select", "noscript", "template", "dialog", "menu", "svg", "object",
     "head", "canvas", "audio", "video",
 }
+#: Elements that hold none either, unless markup goes wrong or a framework wraps the whole page in one.
+_USUALLY_ASIDE = {"nav", "form"}
 #: Elements around or of the main text, whatever their names say.
 _MAIN = {"article", "main"}
 _WHOLE = {"html", "body"} | _MAIN
@@ -107,24 +109,33 @@ class _Open(NamedTuple):
 
 
 class _Names:
-    """The elements of a page whose names mark them as asides, in page order.
+    """The elements of a page whose names mark them as asides, and its ``nav`` and ``form`` elements, in page order.
 
     A name alone proves little: the wrapper of a whole page may be called
     ``has-sidebar``.  So an element that holds most of the text around it is no
-    aside, unless an ``article`` or ``main`` element lies beside it.
+    aside, unless an ``article`` or ``main`` element lies beside it.  The same goes
+    for a ``form`` and for a ``nav`` that is never closed, which are no asides
+    either if they hold such an element themselves.
     """
 
     def __init__(self) -> None:
         self.around = [0]
         self.mains_around = [0]
         self.mains = [0]
+        self.tags = [""]
 
-    def add(self, within: _Open) -> int:
+    def add(self, within: _Open, tag: str) -> int:
         self.around.append(within.named)
         self.mains_around.append(within.mains)
         self.mains.append(0)
+        self.tags.append(tag if tag in _USUALLY_ASIDE else "")
         return len(self.around) - 1
 
+    def close(self, element: _Open) -> None:
+        """Note that an element has an end tag of its own: a ``nav`` then holds only what it should."""
+        if element.tag == "nav":
+            self.tags[element.named] = "closed"
+
     def asides(self, sizes: list[int]) -> list[bool]:
         """For each element whether it is an aside, given the characters directly in each."""
         sizes = list(sizes)
@@ -134,7 +145,9 @@ class _Names:
         for k in range(1, len(sizes)):
             around = self.around[k]
             beside = self.mains[around] > self.mains_around[k]
-            found.append(found[around] or beside or 2 * sizes[k] <= sizes[0])
+            wraps = self.tags[k] in _USUALLY_ASIDE and self.mains[k] > 0
+            aside = self.tags[k] == "closed" or not wraps and (beside or 2 * sizes[k] <= sizes[0])
+            found.append(found[around] or aside)
         return found
 
 
@@ -147,8 +160,10 @@ def _opened(tag: str, attributes: str, within: _Open, named: _Names, page: Page)
     if tag in _MAIN and not aside:
         named.mains[inside] += 1
         mains += 1
-    elif tag not in _WHOLE and not _ASIDE_WORDS.isdisjoint(w.lower() for w in _WORD.findall(names)):
-        inside, mains = named.add(within), 0
+    elif tag in _USUALLY_ASIDE or tag not in _WHOLE | _INLINE and not _ASIDE_WORDS.isdisjoint(
+        w.lower() for w in _WORD.findall(names)
+    ):
+        inside, mains = named.add(within, tag), 0
     if tag in _INLINE or tag in _TEXT:
         return _Open(tag, within.container, within.path, aside, inside, mains)
     path = f"{within.path}/{tag}"
@@ -199,6 +214,7 @@ def read_page(html: str | None) -> Page:
             if switches:
                 flush()
             if depth:
+                named.close(stack[depth])
                 del stack[depth:]
             continue
         if tag in _SELF_CLOSING and depth and all(x.tag in _INLINE or x.tag in _TEXT for x in stack[depth:]):

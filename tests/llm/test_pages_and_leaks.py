@@ -79,6 +79,19 @@ def test_names_of_wrappers_do_not_hide_the_text(wrapped):
     assert pages.main_text(page, None) == "Title\nSome words of the text."
 
 
+@pytest.mark.parametrize(("page", "expected"), [
+    ('<body><form id="all"><div><h1>Title</h1><p>{}</p></div><input type="hidden"></form></body>', "Title\n{}"),
+    ("<body><form><article>Short.</article><div class='comments'>{}</div></form></body>", "Short."),
+    ("<body><nav><a>Home</a><article><p>{}</p></article></body>", "Home\n{}"),
+    ("<body><nav><a>Home</a></nav><p>{}</p><form><label>Your mail</label></form></body>", "{}"),
+    ("<body><nav>{}</nav><p>Short.</p></body>", "Short."),
+    ('<p>{} Please <a class="share-link">read the paper</a> before Monday.</p>', "{} Please read the paper before Monday."),
+])
+def test_elements_around_the_text_do_not_hide_it(page, expected):
+    text = "A story of some length, told in full. " * 5 + "End."
+    assert pages.main_text(page.format(text), None) == expected.format(text)
+
+
 def test_a_long_advert_beside_a_short_article_is_dropped():
     assert pages.main_text(f'<div class="ad">{"Buy now! " * 9}</div><article><h1>Hi</h1></article>', None) == "Hi"
 
