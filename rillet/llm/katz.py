@@ -45,17 +45,19 @@ TEXTS = "doc_id long, learned boolean, n_tokens long, n_known long, base_score d
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers from 0 as bytes, first all lowest ones, then the next, so that they compress well."""
+    """Whole numbers from 0, compressed: first the lowest byte of each, then the next."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
     planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8)[:, :width]
-    return bytes([width]) + planes.T.tobytes()
+    return bytes([width]) + len(planes).to_bytes(8, "little") + pa.compress(planes.T.tobytes(), "zstd", asbytes=True)
 
 
 def unpack(data: bytes) -> np.ndarray:
     """The numbers that :func:`pack` was given."""
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    values[:, : data[0]] = planes.T
+    width, many = data[0], int.from_bytes(data[1:9], "little")
+    values = np.zeros((many, 8), np.uint8)
+    if many:
+        planes = pa.decompress(data[9:], width * many, "zstd", asbytes=True)
+        values[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, many).T
     return values.view("<i8")[:, 0]
 
 
