@@ -26,14 +26,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.words import count_sorted, number_words, text_pieces
-from rillet.session import stage
+from rillet.session import run_dir, stage
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: The word that ends each text, and comes before each text's first word.
 END = ""
 #: Counts above this are trusted as they are.
 MOST_DISCOUNTED = 5
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 8 << 20
 #: Pairs in a part of the model, and pairs of one first word that stay together.
 PART_TOKENS, PIECE_TOKENS = 2_000_000, 500_000
 
@@ -134,7 +134,10 @@ def split_texts(documents: DataFrame, learn: Column) -> DataFrame:
         F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn"),
         F.monotonically_increasing_id().alias("row"),
     )
-    return stage(rows.mapInArrow(_split, f"{BLOCK}, words array<string>, n array<long>"), "text-blocks")
+    path = run_dir(documents.sparkSession, "text-blocks")
+    blocks = rows.mapInArrow(_split, f"{BLOCK}, words array<string>, n array<long>")
+    blocks.write.option("compression", "zstd").parquet(path)
+    return documents.sparkSession.read.parquet(path)
 
 
 def rank_words(blocks: DataFrame) -> tuple[DataFrame, WordCounts]:
