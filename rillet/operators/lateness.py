@@ -15,6 +15,8 @@ a second's rows, an hour's buckets, or one row per hour.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,3 +85,44 @@ def closed_windows(
     last_closed = floor_div(F.col(wm_us) - F.lit(d_us + size_us), slide_us)
     n = last_closed - first + F.lit(1)
     return F.coalesce(F.least(F.lit(k), F.greatest(F.lit(0), n)), F.lit(0)).cast("int")
+
+
+def delay_costs(
+    rows: DataFrame,
+    delays: Sequence[int],
+    wm_us: str = "wm_us",
+    size: str = "15 seconds",
+    slide: str = "5 seconds",
+) -> DataFrame:
+    """Per delay in seconds: readings that miss a window, and windows that miss some or all readings.
+
+    A window misses a reading under every delay up to the time by which the
+    watermark base had passed the window's end.  So the largest and the smallest
+    base among a window's readings settle it for all delays at once.
+    """
+    size_us, slide_us = interval_micros(size), interval_micros(slide)
+    count = size_us // slide_us
+    never = F.lit(-(1 << 62))
+    base = F.coalesce(F.col(wm_us), never)
+    pane = floor_div(F.unix_micros("ts"), slide_us)
+
+    def missed(reached: Column, window: Column, delay: int) -> Column:
+        """Whether the window that starts at slide number ``window`` had ended."""
+        return reached - F.lit(delay * 1_000_000) >= window * F.lit(slide_us) + F.lit(size_us)
+
+    late = [F.count_if(missed(base, pane - F.lit(count - 1), delay)).alias(f"late_{i}") for i, delay in enumerate(delays)]
+    panes = rows.groupBy("info", pane.alias("pane")).agg(F.min(base).alias("least"), F.max(base).alias("most"), *late)
+    # a pane's late readings are counted with its first window only
+    in_windows = panes.select("*", F.posexplode(F.sequence(F.col("pane") - F.lit(count - 1), F.col("pane"))).alias("nth", "window"))
+    once = [F.sum(F.when(F.col("nth") == 0, F.col(f"late_{i}")).otherwise(0)).alias(f"late_{i}") for i in range(len(delays))]
+    per_window = in_windows.groupBy("info", "window").agg(F.min("least").alias("least"), F.max("most").alias("most"), *once)
+    costs = [
+        F.struct(
+            F.lit(delay).cast("long").alias("delay_s"),
+            F.coalesce(F.sum(f"late_{i}"), F.lit(0)).cast("long").alias("late_readings"),
+            F.count_if(missed(F.col("most"), F.col("window"), delay)).alias("incomplete_windows"),
+            F.count_if(missed(F.col("least"), F.col("window"), delay)).alias("missing_windows"),
+        )
+        for i, delay in enumerate(delays)
+    ]
+    return per_window.agg(F.array(*costs).alias("costs")).select(F.inline("costs"))

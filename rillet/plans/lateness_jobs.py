@@ -10,12 +10,14 @@ table as a batch.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.time import interval_micros
 from rillet.operators import trends, windows
-from rillet.operators.lateness import arrival_watermark, closed_windows
+from rillet.operators.lateness import arrival_watermark, closed_windows, delay_costs
 from rillet.plans.common import read_table
 from rillet.session import run_dir, stage
 from rillet.sources.readings import valid_readings, valid_value, with_event_time
@@ -46,6 +48,11 @@ def late_readings(spark: SparkSession, base: str, delay: str = "8 seconds") -> D
     return rows.where(F.col("missed") > 0).select("seq", "info", "ts", "arrived", "missed")
 
 
+def watermark_delays(spark: SparkSession, base: str, delays: Sequence[int] = (0, 1, 8, 10, 60, 600, 3600)) -> DataFrame:
+    """What each tolerated delay, in seconds, costs in late readings and in incomplete or missing windows."""
+    return delay_costs(_with_watermark(spark, base), delays)
+
+
 def closing_windows(spark: SparkSession, base: str, name: str, delay: str, run_folder: str | None,
                     wanted: Column | None = None) -> DataFrame:
     """Stream the readings into windows that are emitted when they close (see :mod:`rillet.streaming.closing`)."""

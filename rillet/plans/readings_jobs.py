@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from rillet.functions.records import record_line
 from rillet.functions.time import event_time
-from rillet.operators import episodes, keyed, rolling, trends, windows
+from rillet.operators import alert_quality as quality
+from rillet.operators import episodes, exact, grid, keyed, rolling, steps, trends, windows
 from rillet.operators.dedup import first_deliveries
 from rillet.operators.sessions import sessions
 from rillet.plans.common import read_table, save_lines, save_split, save_table
+from rillet.session import stage
 from rillet.sinks.text import delimited_line
-from rillet.sources.readings import typed_readings, valid_readings, valid_value
+from rillet.sources.readings import typed_readings, valid_readings, valid_value, with_event_time
 
 
 def _readings(spark: SparkSession, base: str) -> DataFrame:
@@ -164,3 +166,27 @@ def jump_onset(spark: SparkSession, base: str, threshold: float = 5.0) -> DataFr
 def day_range(spark: SparkSession, base: str, size: str = "24 hours", slide: str = "1 minute") -> DataFrame:
     """Rolling low and high of each sensor, with the time each was first reached."""
     return rolling.rolling_range(_valid(spark, base), size, slide)
+
+
+def daily_report(spark: SparkSession, base: str) -> DataFrame:
+    """Summary per sensor and UTC day without re-deliveries; its exact sums are the same on every run."""
+    finite = valid_value("value") & (F.abs("value") < F.lit(float("inf")))
+    once = with_event_time(first_deliveries(_readings(spark, base).where(finite)))
+    return exact.daily_report(once.where(F.col("ts").isNotNull()))
+
+
+def minute_series(spark: SparkSession, base: str, hold: str = "5 minutes") -> DataFrame:
+    """All sensors on one minute grid, each value carried on until it is ``hold`` old."""
+    return grid.last_on_grid(_valid(spark, base), hold=hold)
+
+
+def alert_quality(spark: SparkSession, base: str, threshold: float = 5.0, within: str = "1 minute") -> DataFrame:
+    """Per sensor, how many alerts a jump followed, and how many jumps an alert had warned of."""
+    return quality.alert_quality(_valid(spark, base), threshold, within)
+
+
+def unusual_steps(spark: SparkSession, base: str, factor: float = 8.0, least_steps: int = 100) -> DataFrame:
+    """Steps beyond the limit learnt from each sensor's own steps; the limits are written as a table."""
+    found = stage(steps.with_steps(_valid(spark, base)), "sensor-steps")
+    limits = save_table(spark, steps.step_limits(found, factor, least_steps), "unusual_steps-limits")
+    return steps.unusual_steps(found, limits)
