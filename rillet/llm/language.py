@@ -13,11 +13,12 @@ Counts run over the whole training table as one aggregation; only the top
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,18 +132,35 @@ def identify(df: DataFrame, profiles: Profiles, text: str = "text") -> DataFrame
     return kept.mapInArrow(label, schema)
 
 
-def keep_identified(df: DataFrame, profiles: Profiles, text: str = "text") -> DataFrame:
-    """The rows whose text has a language, with their columns as they are.
+def keep_identified(
+    df: DataFrame,
+    profiles: Profiles,
+    languages: Collection[str] | None = None,
+    least_score: float = 0.0,
+    text: str = "text",
+    lang: str = "lang",
+) -> DataFrame:
+    """The rows whose text is in one of ``languages`` (default: in any), with a score of ``least_score`` or more.
 
-    A model without languages cannot tell, so every text with letters stays.
+    Rows without a ``lang`` get the one found; everything else stays as it is.  A
+    model without languages cannot tell, so then every text with letters stays.
     """
 
-    def has_language(value: str | None) -> bool:
-        return nearest_profile(value, profiles)[0] != UNDETERMINED if profiles else len(text_ngrams(value)) > 0
-
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = [has_language(value) for value in batch.column(text).to_pylist()]
-            yield batch.filter(pa.array(found, pa.bool_()))
+            values = batch.column(text).to_pylist()
+            if not profiles:
+                yield batch.filter(pa.array([len(text_ngrams(value)) > 0 for value in values], pa.bool_()))
+                continue
+            found = [nearest_profile(value, profiles) for value in values]
+            wanted = [
+                name != UNDETERMINED and score >= least_score and (languages is None or name in languages)
+                for name, score in found
+            ]
+            place = batch.schema.get_field_index(lang)
+            known = batch.column(place)
+            names = pa.array([name for name, _ in found], known.type)
+            labelled = batch.set_column(place, batch.schema.field(place), pc.coalesce(known, names))
+            yield labelled.filter(pa.array(wanted, pa.bool_()))
 
     return df.mapInArrow(keep, df.schema)
