@@ -7,6 +7,8 @@ returns packed sequences.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,13 @@ from rillet.session import stage
 from rillet.sources.tables import read_table
 
 
-def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null, empty and letterless texts."""
-    return language.keep_identified(docs, language.learn_profiles(docs))
+def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str,
+                   languages: Collection[str] | None = None, least_score: float = 0.0) -> DataFrame:
+    """Drop documents without a language, in none of ``languages`` (default: all) or below ``least_score``.
+
+    Documents that carry no ``lang`` are labelled with the one found.
+    """
+    return language.keep_identified(docs, language.learn_profiles(docs), languages, least_score)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
