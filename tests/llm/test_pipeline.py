@@ -40,6 +40,26 @@ def test_documents_without_language_labels_stay(spark):
     assert {r.doc_id for r in corpus_pipeline.keep_languages(spark, df, "").collect()} == {1, 4}
 
 
+def test_languages_are_chosen_and_handed_on(spark):
+    """Two invented languages with letters of their own."""
+    rng = random.Random(1)
+
+    def text(letters, n=80):
+        return " ".join("".join(rng.choice(letters) for _ in range(4)) for _ in range(n))
+
+    rows = [(n, text("abcd"), "one") for n in range(5)] + [(10 + n, text("wxyz"), "two") for n in range(5)]
+    rows += [(20, text("abcd"), None), (21, text("wxyz"), None), (22, text("klmn"), None), (23, "12 34", "one")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+
+    def kept(**options):
+        return {row.doc_id: row.lang for row in corpus_pipeline.keep_languages(spark, df, "", **options).collect()}
+
+    everything = kept()
+    assert set(everything) == {row[0] for row in rows} - {23}
+    assert (everything[20], everything[21]) == ("one", "two")
+    assert kept(languages=["one"], least_score=0.1) == {n: "one" for n in (0, 1, 2, 3, 4, 20)}
+
+
 def test_copies_are_dropped_by_row(spark):
     a, b, c, d = (" ".join(f"{name}{k}" for k in range(30)) for name in "abcd")
     rows = [(5, a), (5, b), (1, a), (7, c), (7, c), (None, d), (None, d), (None, a)]
