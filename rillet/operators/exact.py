@@ -38,7 +38,7 @@ def _parts(value: Column, exponent: Column) -> tuple[Column, Column]:
     return upper, ((scaled - upper) * F.lit(float(1 << PART_BITS))).cast("long")
 
 
-def _rounded(sums) -> float:
+def _rounded(sums):
     """The sum of all parts, rounded once to the nearest double."""
     least = min(part["exponent"] for part in sums)
     total = sum(((part["upper"] << PART_BITS) + part["lower"]) << (part["exponent"] - least) for part in sums)
