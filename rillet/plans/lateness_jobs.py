@@ -21,14 +21,14 @@ from rillet.operators.lateness import arrival_watermark, closed_windows, delay_c
 from rillet.plans.common import read_table
 from rillet.session import run_dir, stage
 from rillet.sources.readings import valid_readings, valid_value, with_event_time
-from rillet.sources.tables import path_exists, stream_folder, stream_table
+from rillet.sources.tables import path_exists, stream_table
 from rillet.streaming.arrivals import keep_on_time
 from rillet.streaming.closing import emit_closed_windows, emitted_windows
 from rillet.streaming.in_order import ReadingsInOrder, RiseAlerts, ValueChanges, emit_in_order, emitted_in_order
 from rillet.streaming.jobs import run_until_drained
 
 
-ON_TIME = "info string, ts timestamp, seq long, value double"
+ON_TIME = "info string, ts timestamp, seq long, value double, micro_batch long"
 _BESIDES_MIN = ("n", "max_value", "value_sum")
 
 
@@ -111,7 +111,8 @@ def on_time_in_order(spark: SparkSession, base: str, name: str, rule: ReadingsIn
     readings = valid_readings(stream_table(spark, base, "readings"), keep=("arrived",))
     run_until_drained(keep_on_time(readings, folder, delay), f"{folder}/checkpoint-arrivals")
     if path_exists(spark, f"{folder}/on_time"):
-        emit_in_order(stream_folder(spark, f"{folder}/on_time", ON_TIME), rule, folder, delay)
+        on_time = spark.read.schema(ON_TIME).option("recursiveFileLookup", True).parquet(f"{folder}/on_time")
+        emit_in_order(on_time, rule, folder, delay)
     return emitted_in_order(spark, rule, folder)
 
 
@@ -140,12 +141,8 @@ def rise_alert_live(spark: SparkSession, base: str, run_folder: str | None = Non
         valid.withColumn("micro_batch", number.cast("long")).write.mode("overwrite").partitionBy("micro_batch").parquet(
             f"{folder}/readings"
         )
-    readings = spark.read.schema(f"{ON_TIME}, micro_batch long").parquet(f"{folder}/readings")
-    for row in readings.select("micro_batch").distinct().orderBy("micro_batch").collect():
-        arrived = f"{folder}/arrived/{row['micro_batch']}"
-        if not path_exists(spark, f"{arrived}/_SUCCESS"):
-            readings.where(F.col("micro_batch") == row["micro_batch"]).drop("micro_batch").write.mode("overwrite").parquet(arrived)
-        emit_in_order(stream_folder(spark, f"{folder}/arrived", ON_TIME), RiseAlerts(), folder, delay)
+    readings = spark.read.schema(ON_TIME).parquet(f"{folder}/readings")
+    emit_in_order(readings, RiseAlerts(), folder, delay)
     live = emitted_in_order(spark, RiseAlerts(), folder).withColumn("live", F.lit(True))
     whole = trends.rise_alert(readings.drop("micro_batch")).withColumn("whole", F.lit(True))
     found_in = F.when(F.col("whole").isNull(), "live").when(F.col("live").isNull(), "batch").otherwise("both")

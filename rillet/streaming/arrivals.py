@@ -54,7 +54,8 @@ def keep_on_time(readings: DataFrame, folder: str, delay: str) -> DataStreamWrit
         try:
             timed, _ = batch_arrivals(batch, batch_id, folder)
             late = F.unix_micros("ts") <= F.col("wm_us") - F.lit(interval_micros(delay))
-            kept = timed.where(~F.coalesce(late, F.lit(False))).select("info", "ts", "seq", "value")
+            number = F.lit(batch_id << 20).cast("long")
+            kept = timed.where(~F.coalesce(late, F.lit(False))).select("info", "ts", "seq", "value", number.alias("micro_batch"))
             kept.write.mode("overwrite").parquet(f"{folder}/on_time/{batch_id}")
         finally:
             batch.unpersist()

@@ -6,13 +6,15 @@ import datetime as dt
 import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rillet.plans import lateness_jobs
-from rillet.streaming.in_order import RiseAlerts
+from rillet.streaming.in_order import AHEAD_US, RiseAlerts, ValueChanges
 
 START = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
 
@@ -94,3 +96,45 @@ def test_live_alerts_beside_batch_alerts(spark, tmp_path):
     epoch = dt.datetime(1970, 1, 1)
     assert {(r["info"], (r["armed_at"] - epoch) // dt.timedelta(microseconds=1), r["found_in"]) for r in found} == expected
     assert {r["found_in"] for r in found} == {"both", "live", "batch"} and len(found) == len(expected)
+
+
+class _Held:
+    """Stands in for the state of one sensor."""
+
+    def __init__(self):
+        self.rows, self.timers = [], []
+
+    def exists(self):
+        return bool(self.rows)
+
+    def get(self):
+        return iter(self.rows)
+
+    def put(self, rows):
+        self.rows = list(rows)
+
+    def clear(self):
+        self.rows = []
+
+    def update(self, row):
+        self.last = row
+
+    def listTimers(self):
+        return list(self.timers)
+
+    def deleteTimer(self, timer):
+        self.timers.remove(timer)
+
+    def registerTimer(self, timer):
+        self.timers.append(timer)
+
+
+def test_only_the_last_seconds_wait_in_the_state():
+    rule = ValueChanges()
+    rule.waiting, rule.memory, rule.handle = _Held(), _Held(), _Held()
+    times = np.arange(100_000) * 1_000_000
+    fresh = pd.DataFrame({"t_us": times, "seq": np.arange(100_000), "value": np.arange(100_000) % 7.0})
+    next_ms = (int(times[-1]) + AHEAD_US) // 1000 - 8000
+    found = pd.concat(rule._hand_over("a", fresh.sample(frac=1, random_state=1), 0, next_ms))
+    assert [row[0] for row in rule.waiting.rows] == times[-8:].tolist()
+    assert found["seq"].tolist() == list(range(99_992)) and found["prev_value"].tolist()[:3] == [0.0, 0.0, 1.0]
