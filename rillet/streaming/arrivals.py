@@ -16,6 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from rillet.functions.time import interval_micros
 from rillet.operators.lateness import arrival_watermark
 
+#: Readings that later steps should take at a time.
+READINGS_PER_BATCH = 20_000_000
+
 
 def batch_arrivals(batch: DataFrame, batch_id: int, folder: str) -> tuple[DataFrame, int | None]:
     """A micro-batch's rows with ``wm_us``, the largest event time that had arrived before each.
@@ -47,14 +50,20 @@ def batch_arrivals(batch: DataFrame, batch_id: int, folder: str) -> tuple[DataFr
 
 
 def keep_on_time(readings: DataFrame, folder: str, delay: str) -> DataStreamWriter:
-    """Write a stream's readings to ``folder/on_time``, without those later than ``delay`` when they arrive."""
+    """Write a stream's readings to ``folder/on_time``, without those later than ``delay`` when they arrive.
+
+    A long backlog is cut by event time: ``micro_batch`` numbers parts of bounded size, in order.
+    """
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             timed, _ = batch_arrivals(batch, batch_id, folder)
             late = F.unix_micros("ts") <= F.col("wm_us") - F.lit(interval_micros(delay))
-            number = F.lit(batch_id << 20).cast("long")
+            time, parts = F.unix_micros("ts"), -(-batch.count() // READINGS_PER_BATCH)
+            shares = [part / parts for part in range(1, parts)]
+            cuts = batch.select(time.cast("double").alias("time")).approxQuantile("time", shares, 0.001) if shares else []
+            number = sum(((time > F.lit(int(cut))).cast("long") for cut in cuts), F.lit(batch_id << 20).cast("long"))
             kept = timed.where(~F.coalesce(late, F.lit(False))).select("info", "ts", "seq", "value", number.alias("micro_batch"))
             kept.write.mode("overwrite").parquet(f"{folder}/on_time/{batch_id}")
         finally:

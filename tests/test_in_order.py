@@ -13,7 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rillet.operators import trends
 from rillet.plans import lateness_jobs
+from rillet.streaming import arrivals
 from rillet.streaming.in_order import AHEAD_US, RiseAlerts, ValueChanges
 
 START = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
@@ -98,6 +100,16 @@ def test_live_alerts_beside_batch_alerts(spark, tmp_path):
     assert {r["found_in"] for r in found} == {"both", "live", "batch"} and len(found) == len(expected)
 
 
+def test_long_backlog_is_taken_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "READINGS_PER_BATCH", 100)
+    _write(_invented_readings(5), tmp_path / "readings.parquet")
+    run_folder = tmp_path / "run"
+    found = _rows(lateness_jobs.value_change_stream(spark, str(tmp_path), run_folder=str(run_folder)))
+    kept = spark.read.option("recursiveFileLookup", True).parquet(str(run_folder / "on_time"))
+    assert len(list((run_folder / "packed").iterdir())) == kept.select("micro_batch").distinct().count() == 3
+    assert found == _rows(trends.value_change(kept).drop("micro_batch"))
+
+
 class _Held:
     """Stands in for the state of one sensor."""
 
