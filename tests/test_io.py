@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from rillet.plans import common
 from rillet.sinks.kafka import check_topics, kafka_write_options, text_frames
 from rillet.sinks.keyed_table import KeyedTable
 from rillet.plans import file_jobs
@@ -99,3 +100,12 @@ def test_keyed_table_replay_and_latest(spark, tmp_path):
     table.write_batch(spark.createDataFrame([("a", 3)], "k string, v int"), 1)  # a replayed batch
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 3), ("b", 1)]
     assert table.raw(spark).count() == 3
+
+
+def test_long_text_output_is_written_in_rounds_by_one_writer(spark, monkeypatch):
+    monkeypatch.setattr(common, "LINES_PER_ROUND", 30)
+    rows = common.save_table(spark, spark.range(100).withColumn("text", F.concat(F.lit("row "), F.col("id"))), "rounds")
+    written = spark.read.text(common.save_lines(spark, rows, "text", "rounds-lines", writers=1))
+    per_file = written.groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) == 4 and max(row["count"] for row in per_file) < 60
+    assert sorted(row["value"] for row in written.collect()) == sorted(f"row {n}" for n in range(100))
