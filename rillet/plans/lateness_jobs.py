@@ -138,9 +138,8 @@ def rise_alert_live(spark: SparkSession, base: str, run_folder: str | None = Non
     if not path_exists(spark, f"{folder}/readings/_SUCCESS"):
         number = F.unix_date(F.to_date("arrived")) if micro_batch is None else micro_batch
         valid = valid_readings(read_table(spark, base, "readings"), keep=("arrived",))
-        valid.withColumn("micro_batch", number.cast("long")).write.mode("overwrite").partitionBy("micro_batch").parquet(
-            f"{folder}/readings"
-        )
+        numbered = valid.withColumn("micro_batch", number.cast("long")).drop("arrived")
+        numbered.write.mode("overwrite").partitionBy("micro_batch").parquet(f"{folder}/readings")
     readings = spark.read.schema(ON_TIME).parquet(f"{folder}/readings")
     emit_in_order(readings, RiseAlerts(), folder, delay)
     live = emitted_in_order(spark, RiseAlerts(), folder).withColumn("live", F.lit(True))

@@ -100,6 +100,20 @@ def test_live_alerts_beside_batch_alerts(spark, tmp_path):
     assert {r["found_in"] for r in found} == {"both", "live", "batch"} and len(found) == len(expected)
 
 
+def test_state_has_few_parts_for_each_core(spark, tmp_path):
+    _write(_invented_readings(), tmp_path / "readings.parquet")
+    option, run_folder = "spark.sql.shuffle.partitions", tmp_path / "run"
+    configured = spark.conf.get(option)
+    spark.conf.set(option, "50")
+    try:
+        lateness_jobs.rise_alert_live(spark, str(tmp_path), run_folder=str(run_folder), micro_batch=F.lit(1))
+        assert spark.conf.get(option) == "50"
+    finally:
+        spark.conf.set(option, configured)
+    parts = [path for path in (run_folder / "checkpoint/state/0").iterdir() if path.name.isdigit()]
+    assert len(parts) == 2 * spark.sparkContext.defaultParallelism
+
+
 def test_long_backlog_is_taken_in_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(arrivals, "READINGS_PER_BATCH", 100)
     _write(_invented_readings(5), tmp_path / "readings.parquet")
