@@ -30,6 +30,10 @@ _PARTIAL = {
 }
 
 
+#: Up to so many windows a pane, panes rarely share a window before they are dealt by window.
+FEW_WINDOWS = 10
+
+
 def floor_div(c: Column, n: int) -> Column:
     """Exact integer floor division of a long column by a positive constant."""
     return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("long")
@@ -109,11 +113,11 @@ def window_agg(
         combine = [
             _PARTIAL[kind][1](F.col(name)).alias(name) for name, (kind, _col) in measures.items()
         ]
-        windows = (
-            panes.withColumn("_w", F.explode(F.sequence(lo, F.col("_pane"))))
-            .groupBy(key, "_w")
-            .agg(*combine)
-        )
+        spread = panes.withColumn("_w", F.explode(F.sequence(lo, F.col("_pane"))))
+        if k <= FEW_WINDOWS:
+            # Combining them where they are would hold all windows in memory for nothing.
+            spread = spread.repartition(key, "_w")
+        windows = spread.groupBy(key, "_w").agg(*combine)
     return windows.select(
         key,
         F.timestamp_micros(F.col("_w") * F.lit(slide_us)).alias("window_start"),

@@ -42,3 +42,10 @@ def test_word_count_shuffles_twice(spark, small):
     plan = _plan(text.word_count(scan_lines(read_table(spark, small, "text_lines"))))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "partial_count" in plan
+
+
+def test_windows_are_dealt_before_they_are_combined(readings):
+    """Each task would otherwise hold every window of its panes, which few of them share."""
+    above = _plan(windows.sliding_min(readings)).split("Generate explode")[0].split("\n")
+    steps = [line for line in above if "Exchange" in line or "HashAggregate" in line]
+    assert "Exchange hashpartitioning" in steps[-1]
