@@ -24,8 +24,14 @@ from rillet.operators.windows import floor_div
 BUCKET = "10 minutes"
 
 
-def with_bucket(df: DataFrame, ts: str = "ts", bucket: str = BUCKET) -> DataFrame:
-    """Add ``_b``, the time bucket of each row."""
+def with_bucket(df: DataFrame, ts: str = "ts", bucket: str | Column = BUCKET) -> DataFrame:
+    """Add ``_b``, the time bucket of each row.
+
+    Where many rows share one time, ``bucket`` can be a column instead: any whole
+    number that never falls as a key's rows go on in order.
+    """
+    if isinstance(bucket, Column):
+        return df.withColumn("_b", bucket.cast("long"))
     return df.withColumn("_b", floor_div(F.unix_micros(F.col(ts)), interval_micros(bucket)))
 
 
@@ -42,7 +48,7 @@ def previous_value(
     out: str = "prev_value",
     initial: float | None = 0.0,
     ts: str = "ts",
-    bucket: str = BUCKET,
+    bucket: str | Column = BUCKET,
 ) -> DataFrame:
     """Add ``out``: the key's previous ``value`` in ``order`` (``initial`` for the first).
 

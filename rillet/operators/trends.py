@@ -68,7 +68,7 @@ def rise_alert(
     order: Sequence[str] = ("ts", "seq"),
     duration: str = "5 seconds",
     initial: float | None = 0.0,
-    bucket: str = BUCKET,
+    bucket: str | Column = BUCKET,
     staged: bool = True,
 ) -> DataFrame:
     """Fired alerts ``key, armed_at, fired_at, message`` of valid readings.
@@ -76,7 +76,8 @@ def rise_alert(
     ``readings`` holds ``key``, the ``order`` columns (time first) and
     ``value``; ``order`` must be total within a key.  ``initial`` is the value
     before a key's first reading; ``None`` makes the first reading only set
-    the previous value.  ``staged`` writes the two intermediate row sets to
+    the previous value.  ``bucket`` cuts a key's rows into stretches (see
+    :func:`rillet.operators.ordered.with_bucket`).  ``staged`` writes the two intermediate row sets to
     the shared checkpoint folder (see :func:`rillet.session.stage`).
     """
     order = list(order)

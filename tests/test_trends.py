@@ -9,6 +9,7 @@ import random
 import pytest
 
 from rillet.operators import trends
+from rillet.plans.stream_jobs import stamped_stretch
 
 EPOCH = dt.datetime(2026, 2, 1)
 SUFFIX = "温度连续上升！"
@@ -141,3 +142,12 @@ def test_long_climb_is_cut_at_buckets(spark):
     expected = {(k, round(s, 6)) for k, s in model(rows, 5)}
     for bucket in ("1 minute", "3 seconds"):
         assert _alerts(trends.rise_alert(_df(spark, rows), bucket=bucket)) == expected
+
+
+def test_readings_of_one_time_are_cut_by_delivery(spark):
+    rnd = random.Random(5)
+    rows = [("ab"[i % 2], (0, 3, 20)[i // 100], i, rnd.randint(0, 3)) for i in range(300)]
+    rows += [("climbs", (0, 3, 20)[i // 100], i, i + 1) for i in range(300)]
+    df, stretch = _df(spark, rows), stamped_stretch(10)
+    assert df.select(stretch).distinct().count() == 30
+    assert _alerts(trends.rise_alert(df, bucket=stretch)) == {(k, float(s)) for k, s in model(rows, 5)}
