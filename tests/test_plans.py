@@ -49,3 +49,10 @@ def test_windows_are_dealt_before_they_are_combined(readings):
     above = _plan(windows.sliding_min(readings)).split("Generate explode")[0].split("\n")
     steps = [line for line in above if "Exchange" in line or "HashAggregate" in line]
     assert "Exchange hashpartitioning" in steps[-1]
+
+
+@pytest.mark.parametrize("build", [windows.jump_detect, windows.jump_onset, windows.window_stats])
+def test_ranges_and_summaries_are_dealt_before_they_are_combined(readings, build):
+    above = _plan(build(readings)).rsplit("Generate explode", 1)[0].split("\n")
+    steps = [line for line in above if "Exchange" in line or "HashAggregate" in line]
+    assert "Exchange hashpartitioning" in steps[-1]
