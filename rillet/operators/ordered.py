rise_alert_live: scan and shuffle readings once to link them

Symptom: the alert over the whole table scanned its readings twice to find each one's previous value, and its rises and falls twice more to find their neighbours.
Evidence: the summary of each time bucket was computed from a second scan, because the optimizer drops windows that a summary does not use and so no longer sees one common shuffle.
Fix: what crosses a bucket's end is now found among the first and last rows of the buckets, in a second window over the same shuffled rows. The rises and falls are no longer written and read back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1477 -> 1322 s, shuffle 4.73 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 4.79 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5254 -> 4756 s, shuffle 28.57 -> 28.59 GB, spill 0.00 -> 0.00 GB, read 45.16 -> 28.39 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 1422 -> 1382 s, shuffle 4.79 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 4.83 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 605 -> 604 MB.

@@ -4,18 +4,17 @@ A scan in event order -- "the previous reading of this sensor", "the last
 marker so far" -- is naturally a window partitioned by the key.  When one key
 holds a large share of the rows, that window sorts all of them in one task.
 Here every key is cut into time buckets: the scan runs inside each
-``(key, bucket)`` window, and what crosses a bucket boundary is taken from a
-per-bucket summary, whose size is bounded by the key's time span divided by
-the bucket width rather than by its row count.  The summary's own scan is a
-window per key over those few rows, joined back on ``(key, bucket)``, a join
-that reuses the partitioning of the row side.
+``(key, bucket)`` window.  What crosses a bucket boundary is found among the
+buckets' first and last rows, in a window per key: at most two rows a bucket, so
+their number is bounded by the key's time span rather than by its rows.  Both
+windows read the same shuffled rows, and the input is scanned once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rillet.functions.time import interval_micros
@@ -40,6 +39,19 @@ def order_key(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
+def _with_ends(rows: DataFrame, inner: WindowSpec) -> DataFrame:
+    """Mark the ``_first`` and the ``_last`` row of each bucket."""
+    return rows.withColumns({
+        "_first": F.row_number().over(inner) == 1, "_last": F.lead(F.lit(True)).over(inner).isNull()
+    })
+
+
+def _across(neighbour: Column, key: str, order: Sequence[str]) -> Column:
+    """``neighbour`` among the ends of all of a key's buckets; rows without key or time have none."""
+    known = F.col(key).isNotNull() & F.col("_b").isNotNull()
+    return F.when(known, neighbour.over(Window.partitionBy(key).orderBy(*order)))
+
+
 def previous_value(
     df: DataFrame,
     key: str,
@@ -55,24 +67,11 @@ def previous_value(
     ``order`` must start with the time column ``ts`` and be total within a key.
     The result keeps the ``_b`` bucket column for later scans.
     """
-    b = with_bucket(df, ts, bucket)
     inner = Window.partitionBy(key, "_b").orderBy(*order)
-    rows = b.withColumn("_in", F.lag(value).over(inner)).withColumn(
-        "_first", F.row_number().over(inner) == 1
-    )
-    # Summarised from the windowed rows, which are already partitioned by
-    # (key, bucket): the input is shuffled once and read once.
-    last_per_bucket = rows.groupBy(key, "_b").agg(
-        F.max_by(F.col(value), order_key(order)).alias("_last")
-    )
-    carry = last_per_bucket.select(
-        key, "_b", F.lag("_last").over(Window.partitionBy(key).orderBy("_b")).alias("_carry")
-    )
-    joined = rows.join(carry, [key, "_b"], "left")
-    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_in"))
-    if initial is not None:
-        prev = F.coalesce(prev, F.lit(float(initial)))
-    return joined.withColumn(out, prev).drop("_in", "_first", "_carry")
+    rows = _with_ends(with_bucket(df, ts, bucket).withColumn(out, F.lag(value).over(inner)), inner)
+    ends = rows.where("_first or _last").withColumn(out, _across(F.lag(value), key, order))
+    found = rows.where("not _first").unionByName(ends.where("_first")).drop("_first", "_last")
+    return found if initial is None else found.withColumn(out, F.coalesce(out, F.lit(float(initial))))
 
 
 def neighbours(
@@ -87,26 +86,10 @@ def neighbours(
     """
     inner = Window.partitionBy(key, "_b").orderBy(*order)
     row = F.struct(*[F.col(f) for f in fields])
-    ends = df.groupBy(key, "_b").agg(
-        F.min_by(row, order_key(order)).alias("_head"),
-        F.max_by(row, order_key(order)).alias("_tail"),
-    )
-    per_key = Window.partitionBy(key).orderBy("_b")
-    carry = ends.select(
-        key,
-        "_b",
-        F.lag("_tail").over(per_key).alias("_carry_prev"),
-        F.lead("_head").over(per_key).alias("_carry_next"),
-    )
-    rows = (
-        df.withColumn("_p", F.lag(row).over(inner))
-        .withColumn("_n", F.lead(row).over(inner))
-        .withColumn("_rn", F.row_number().over(inner))
-        .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(key, "_b")))
-    )
-    return (
-        rows.join(carry, [key, "_b"], "left")
-        .withColumn("_prev", F.when(F.col("_rn") == 1, F.col("_carry_prev")).otherwise(F.col("_p")))
-        .withColumn("_next", F.when(F.col("_rn") == F.col("_cnt"), F.col("_carry_next")).otherwise(F.col("_n")))
-        .drop("_p", "_n", "_rn", "_cnt", "_carry_prev", "_carry_next")
-    )
+    rows = _with_ends(df.withColumns({"_prev": F.lag(row).over(inner), "_next": F.lead(row).over(inner)}), inner)
+    ends = rows.where("_first or _last").withColumns({
+        "_prev": F.when(F.col("_first"), _across(F.lag(row), key, order)).otherwise(F.col("_prev")),
+        "_next": F.when(F.col("_last"), _across(F.lead(row), key, order)).otherwise(F.col("_next")),
+    })
+    # dealt out like the other rows, so that later steps on (key, bucket) need no shuffle
+    return rows.where("not _first and not _last").unionByName(ends.repartition(key, "_b")).drop("_first", "_last")

@@ -77,8 +77,8 @@ def rise_alert(
     ``value``; ``order`` must be total within a key.  ``initial`` is the value
     before a key's first reading; ``None`` makes the first reading only set
     the previous value.  ``bucket`` cuts a key's rows into stretches (see
-    :func:`rillet.operators.ordered.with_bucket`).  ``staged`` writes the two intermediate row sets to
-    the shared checkpoint folder (see :func:`rillet.session.stage`).
+    :func:`rillet.operators.ordered.with_bucket`).  ``staged`` writes the pieces of climbs, which are
+    read more than once, to the shared checkpoint folder (see :func:`rillet.session.stage`).
     """
     order = list(order)
     ts = order[0]
@@ -92,8 +92,6 @@ def rise_alert(
         .withColumn("_t", F.unix_micros(F.col(ts)))
         .select(key, *[c for c in order if c != key], "_b", "_rise", "_t")
     )
-    # What is read more than once below is written instead of being recomputed.
-    moves = stage(moves, "rise-moves") if staged else moves
     linked = neighbours(moves, key, order, ["_rise", "_t"])
     prev, nxt = F.col("_prev"), F.col("_next")
     anchor = prev.isNull() | ~prev["_rise"] | (prev["_t"] <= F.col("_t") - F.lit(d_us))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from rillet.operators import text, trends, windows
+from rillet.operators import ordered, text, trends, windows
 from rillet.sources.readings import valid_readings
 from rillet.sources.tables import read_table
 from rillet.sources.text import scan_lines
@@ -32,6 +32,17 @@ def test_no_python_no_single_partition(readings, build):
     assert "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize("build", [
+    lambda r: trends.value_change(r),
+    lambda r: ordered.neighbours(ordered.with_bucket(r), "info", ["ts", "seq"], ["value"]),
+], ids=["value_change", "neighbours"])
+def test_ordered_scans_read_their_input_once(readings, build):
+    found = build(readings)
+    found.collect()
+    ran = _plan(found).split("Initial Plan")[0]
+    assert ran.count("FileScan") == 1 and "ReusedExchange" in ran
+
+
 def test_window_scan_prunes_columns(readings):
     plan = _plan(windows.sliding_min(readings))
     schema = plan[plan.index("ReadSchema"):].split("\n")[0]

@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from rillet.operators import trends
+from rillet.operators import ordered, trends
 from rillet.plans.stream_jobs import stamped_stretch
 
 EPOCH = dt.datetime(2026, 2, 1)
@@ -151,3 +151,19 @@ def test_readings_of_one_time_are_cut_by_delivery(spark):
     df, stretch = _df(spark, rows), stamped_stretch(10)
     assert df.select(stretch).distinct().count() == 30
     assert _alerts(trends.rise_alert(df, bucket=stretch)) == {(k, float(s)) for k, s in model(rows, 5)}
+
+
+def test_neighbours_across_buckets(spark):
+    """Buckets of one row, of several and of none; a null key has no neighbours in other buckets."""
+    times = [0, 1, 2, 15, 47, 48, 60]
+    rows = [(key, s, seq, s + 1) for key in ("a", "b", None) for seq, s in enumerate(times)]
+    data = _df(spark, rows)
+    before = {(r["info"], r["seq"]): r["prev_value"] for r in ordered.previous_value(data, "info", ["ts", "seq"], bucket="10 seconds").collect()}
+    linked = ordered.neighbours(ordered.with_bucket(data, bucket="10 seconds"), "info", ["ts", "seq"], ["value"])
+    beside = {(r["info"], r["seq"]): tuple(x and x["value"] for x in (r["_prev"], r["_next"])) for r in linked.collect()}
+    assert len(before) == len(beside) == len(rows)
+    for key in ("a", "b", None):
+        for seq, s in enumerate(times):
+            near = [t for t in times if key or t // 10 == s // 10]
+            prev, after = max((t + 1.0 for t in near if t < s), default=None), min((t + 1.0 for t in near if t > s), default=None)
+            assert before[key, seq] == (prev or 0.0) and beside[key, seq] == (prev, after)
