alert_quality: link readings once for alerts, jumps and sensors

Symptom: alerts and jumps each worked out every reading's previous value from the table, and a third pass listed the sensors.
Evidence: over 5.56 million readings the scans read 42.3 million rows.
Fix: readings are linked to the one before in a single pass and written without those that repeat the value before. The alert, the jumps and the list of sensors start from these rows. This also counts what the alert gained from scanning its readings once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1642 -> 949 s, shuffle 4.03 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 3.45 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 605 -> 403 MB; at 6 GB of input CPU 14918 -> 10638 s, shuffle 24.28 -> 18.00 GB, spill 0.00 -> 0.00 GB, read 33.32 -> 20.54 GB, longest task 316 -> 293 s, peak JVM execution memory of a task 872 -> 470 MB; with hot keys, at 1 GB of input CPU 2064 -> 1332 s, shuffle 4.31 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 3.51 GB, longest task 103 -> 49 s, peak JVM execution memory of a task 605 -> 436 MB.

@@ -9,14 +9,14 @@ from rillet.functions.time import interval_micros
 from rillet.operators.ordered import previous_value
 from rillet.operators.trends import rise_alert
 from rillet.operators.windows import floor_div
+from rillet.session import stage
 
 
-def jumps(readings: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """``info, ts`` of readings that differ from the sensor's previous one by more than ``threshold``."""
+def jumps(linked: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """``info, ts`` of readings that differ from the sensor's previous one, ``prev_value``, by more than ``threshold``."""
     step = F.abs(F.col("value") - F.col("prev_value"))
-    rows = previous_value(readings, "info", ("ts", "seq"), initial=None)
     # equal infinite values differ by NaN, which Spark takes for larger than any number
-    return rows.where((step > F.lit(float(threshold))) & ~F.isnan(step)).select("info", "ts")
+    return linked.where((step > F.lit(float(threshold))) & ~F.isnan(step)).select("info", "ts")
 
 
 def alert_quality(readings: DataFrame, threshold: float = 5.0, within: str = "1 minute") -> DataFrame:
@@ -27,8 +27,12 @@ def alert_quality(readings: DataFrame, threshold: float = 5.0, within: str = "1
     shown to the bucket before and each alert to the one after.
     """
     reach = interval_micros(within)
-    alerts = rise_alert(readings).select("info", F.unix_micros("fired_at").alias("alert"), F.lit(None).cast("long").alias("jump"))
-    found = jumps(readings, threshold).select("info", F.lit(None).cast("long").alias("alert"), F.unix_micros("ts").alias("jump"))
+    first = F.col("prev_value").isNull()
+    linked = previous_value(readings, "info", ("ts", "seq"), initial=None)
+    # alerts, jumps and the list of sensors all come from these rows
+    linked = stage(linked.where(first | (F.col("value") != F.col("prev_value"))), "linked-readings")
+    alerts = rise_alert(linked, linked=True).select("info", F.unix_micros("fired_at").alias("alert"), F.lit(None).cast("long").alias("jump"))
+    found = jumps(linked, threshold).select("info", F.lit(None).cast("long").alias("alert"), F.unix_micros("ts").alias("jump"))
     events = alerts.unionByName(found).withColumn("at", F.coalesce("alert", "jump"))
     own = floor_div(F.col("at"), reach)
     beside = own + F.when(F.col("alert").isNull(), -1).otherwise(1)
@@ -46,5 +50,5 @@ def alert_quality(readings: DataFrame, threshold: float = 5.0, within: str = "1
     }
     per_sensor = judged.groupBy("info").agg(*[F.count_if(test).alias(name) for name, test in counts.items()])
     # sensors without alerts and jumps count as well
-    silent = readings.select("info").distinct().select("info", *[F.lit(0).cast("long").alias(name) for name in counts])
+    silent = linked.where(first).select("info", *[F.lit(0).cast("long").alias(name) for name in counts])
     return per_sensor.unionByName(silent).groupBy("info").agg(*[F.sum(name).alias(name) for name in counts])

@@ -70,6 +70,7 @@ def rise_alert(
     initial: float | None = 0.0,
     bucket: str | Column = BUCKET,
     staged: bool = True,
+    linked: bool = False,
 ) -> DataFrame:
     """Fired alerts ``key, armed_at, fired_at, message`` of valid readings.
 
@@ -78,28 +79,31 @@ def rise_alert(
     before a key's first reading; ``None`` makes the first reading only set
     the previous value.  ``bucket`` cuts a key's rows into stretches (see
     :func:`rillet.operators.ordered.with_bucket`).  ``staged`` writes the pieces of climbs, which are
-    read more than once, to the shared checkpoint folder (see :func:`rillet.session.stage`).
+    read more than once, to the shared checkpoint folder (see :func:`rillet.session.stage`).  ``linked`` readings are a
+    written table with the columns that :func:`rillet.operators.ordered.previous_value` adds,
+    null before a key's first reading; those equal to the one before may be left out.
     """
     order = list(order)
     ts = order[0]
     d_us = interval_micros(duration)
-    with_prev = previous_value(readings, key, order, initial=initial, ts=ts, bucket=bucket)
+    with_prev = readings if linked else previous_value(readings, key, order, initial=None, ts=ts, bucket=bucket)
+    before = F.col("prev_value") if initial is None else F.coalesce("prev_value", F.lit(float(initial)))
     # Rises and falls only; flat readings and a first reading without a
     # previous value change nothing.
     moves = (
-        with_prev.where(F.col("value") != F.col("prev_value"))
-        .withColumn("_rise", F.col("value") > F.col("prev_value"))
+        with_prev.where(F.col("value") != before)
+        .withColumn("_rise", F.col("value") > before)
         .withColumn("_t", F.unix_micros(F.col(ts)))
         .select(key, *[c for c in order if c != key], "_b", "_rise", "_t")
     )
-    linked = neighbours(moves, key, order, ["_rise", "_t"])
+    beside = neighbours(moves, key, order, ["_rise", "_t"])
     prev, nxt = F.col("_prev"), F.col("_next")
     anchor = prev.isNull() | ~prev["_rise"] | (prev["_t"] <= F.col("_t") - F.lit(d_us))
     # Numbers a bucket's segments; rises before its first anchor continue a
     # segment of an earlier bucket and get 0.
     so_far = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pieces = (
-        linked.where(F.col("_rise"))
+        beside.where(F.col("_rise"))
         .withColumn("_seg", F.sum(anchor.cast("int")).over(so_far))
         .groupBy(key, "_b", "_seg")
         .agg(F.sort_array(F.collect_set("_t")).alias("_times"), F.max_by(nxt, order_key(order)).alias("_after"))

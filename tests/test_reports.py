@@ -132,6 +132,16 @@ def test_alert_quality(spark, rows):
     assert any(0 < useful < n for _, n, useful, _, _ in expected)
 
 
+def test_alert_quality_reads_its_input_once(spark, tmp_path):
+    """Alerts, jumps and the list of sensors come from rows written in one pass; a null sensor starts anew in each time bucket."""
+    times = [START + dt.timedelta(seconds=s) for s in (0, 700, 701)]
+    own = [(seq, info, ts, value) for info in ("a", None) for seq, (ts, value) in enumerate(zip(times, (1.0, 50.0, 50.0)))]
+    spark.createDataFrame([*own, (3, "quiet", START, -1.0)], READINGS).write.parquet(f"{tmp_path}/readings")
+    found = alert_quality.alert_quality(spark.read.parquet(f"{tmp_path}/readings"))
+    assert {tuple(row) for row in found.collect()} == {("a", 2, 0, 1, 0), (None, 2, 0, 0, 0), ("quiet", 0, 0, 0, 0)}
+    assert found.inputFiles() and not [file for file in found.inputFiles() if f"{tmp_path}/" in file]
+
+
 @pytest.mark.parametrize("factor, least", [(8.0, 100), (2.0, 1)])
 def test_unusual_steps(spark, rows, factor, least):
     expected = set()
